@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 # ISO-8601 event time: date, 'T' or space, hh:mm:ss, optional fraction,
 # optional 'Z' or +hh:mm / -hh:mm offset. No zone means UTC.
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 
 # Calendar date written as YYYY-MM-DD.
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
@@ -37,7 +36,8 @@ def parse_timestamp(text: Column) -> Column:
     appending ``Z`` before the cast. Impossible dates and times (month 13,
     February 30, hour 25) give NULL.
     """
-    explicit = F.when(text.rlike(ZONE_SUFFIX_PATTERN), text).otherwise(F.concat(text, F.lit("Z")))
+    zoned = (F.substring(text, -1, 1) == "Z") | F.substring(text, -6, 1).isin("+", "-")
+    explicit = F.when(zoned, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(TIMESTAMP_PATTERN), explicit.try_cast("timestamp"))
 
 
