@@ -205,6 +205,21 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.late_arrivals(_layers(spark, data_dir).raw_events)
 
 
+def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every layer into a fresh warehouse folder, then return the data-test summary."""
+    from subpulse.plans import jobs
+
+    lay = _layers(spark, data_dir)
+    raw = {
+        "app_events": lay.raw_events,
+        "subscriptions": lay.raw_subscriptions,
+        "marketing_spend": lay.raw_spend,
+        "currency_rates": lay.raw_rates,
+    }
+    wh = jobs.fresh_warehouse(lay.spark, "build")
+    return jobs.full_build(lay.spark, raw, wh, lay.window, lay.calendar, lay.run_date)
+
+
 # --- checks ---------------------------------------------------------------
 
 def declared_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
