@@ -8,10 +8,12 @@ and calendar. They are the entry points a scheduler or a notebook calls.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subpulse.operators import acquisition, cleaning, engagement, quality, revenue, sketches, subscriptions
+from subpulse.operators import acquisition, cleaning, engagement, models, quality, revenue, sketches, subscriptions
 from subpulse.plans.layers import REPORT_CALENDAR, Layers
 
 
@@ -220,6 +222,32 @@ def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.full_build(lay.spark, raw, wh, lay.window, lay.calendar, lay.run_date)
 
 
+# --- models -----------------------------------------------------------------
+
+CHURN_CUTOFF = dt.date(2026, 2, 15)
+CHURN_TRAIN_CUTOFF = dt.date(2026, 1, 31)
+CHURN_TRAIN_LABEL_END = dt.date(2026, 2, 28)
+
+
+def subscription_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = _layers(spark, data_dir)
+    return models.churn_scores(lay.subscriptions, lay.events, CHURN_CUTOFF, CHURN_TRAIN_CUTOFF, CHURN_TRAIN_LABEL_END)
+
+
+def user_ltv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = _layers(spark, data_dir)
+    frame = models.ltv_frame(lay.events, lay.amounts, lay.first_seen, lay.channels)
+    return models.ltv_forecast(frame, REPORT_CALENDAR[1])
+
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.revenue_forecast(_layers(spark, data_dir).net)
+
+
+def spend_allocation_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.spend_response(_layers(spark, data_dir).cac)
+
+
 # --- checks ---------------------------------------------------------------
 
 def declared_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
