@@ -1,4 +1,4 @@
-"""Small builders for hand-written test inputs."""
+"""Small builders for hand-written test inputs; every row the tests build is made up for the test."""
 
 from subpulse.sources.schemas import RAW_EVENTS, RAW_RATES, RAW_SPEND, RAW_SUBSCRIPTIONS
 
