@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from subpulse.functions.dates import DateWindow, in_window, parse_day
 from subpulse.operators import acquisition, cleaning, engagement, revenue, subscriptions
 from subpulse.sources import schemas
-from subpulse.sources.readers import path_exists, read_previous, read_table
+from subpulse.sources.readers import path_exists, read_or_empty, read_previous, read_table
 from subpulse.sources.storage import replace_partitions, replace_window, require_unique, upsert, write_table
 
 
@@ -85,6 +85,14 @@ class Warehouse:
     def subscriptions(self) -> str:
         return self.path("silver/subscriptions")
 
+    @property
+    def retention(self) -> str:
+        return self.path("gold/weekly_cohort_retention")
+
+    @property
+    def cac(self) -> str:
+        return self.path("gold/cac_by_channel")
+
 
 def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
     return read_previous(spark, path, schema)
@@ -104,9 +112,7 @@ def refresh_events(spark: SparkSession, raw_events: DataFrame, wh: Warehouse, wi
 
 def stored_events(spark: SparkSession, wh: Warehouse, window: DateWindow | None = None, merge_schema: bool = False) -> DataFrame:
     """Silver events, pruned to the window's partitions when one is given."""
-    if not path_exists(spark, wh.events):
-        return spark.createDataFrame([], schemas.CLEAN_EVENTS)
-    df = read_table(spark, wh.events, merge_schema)
+    df = read_or_empty(spark, wh.events, schemas.CLEAN_EVENTS, merge_schema)
     return df.where(in_window(F.col("event_date"), window))
 
 
@@ -170,6 +176,30 @@ def refresh_first_seen(spark: SparkSession, events: DataFrame, wh: Warehouse, wi
     write_table(_materialise(engagement.first_seen(events, window, previous)), wh.first_seen)
 
 
+# --- retention ------------------------------------------------------------
+
+def refresh_retention(spark: SparkSession, wh: Warehouse, window: DateWindow, max_weeks: int = 4) -> None:
+    """Rewrite every cohort week whose cells events dated in ``window`` can change.
+
+    Events of a day count for signups up to ``7 * max_weeks`` days earlier,
+    so all cohort weeks holding such signup days are recomputed whole, from
+    the stored silver events of those weeks and their horizon. Whole weeks
+    are written, never a partial week over a complete row.
+    """
+    horizon = 7 * max_weeks
+    first_signup = window.start - dt.timedelta(days=horizon)
+    monday = first_signup - dt.timedelta(days=first_signup.weekday())
+    last_monday = window.end - dt.timedelta(days=window.end.weekday())
+    span = DateWindow.between(monday, last_monday + dt.timedelta(days=6 + horizon))
+    weeks = []
+    while monday <= last_monday:
+        weeks.append(monday)
+        monday += dt.timedelta(days=7)
+    events = stored_events(spark, wh, span)
+    cohorts = engagement.cohort_retention(events, None, max_weeks).where(F.col("cohort_week").isin(weeks))
+    replace_partitions(cohorts, wh.retention, "cohort_week")
+
+
 # --- lifetime value -------------------------------------------------------
 
 def run_ltv(

@@ -87,6 +87,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, merge_schema: bool = False) -> DataFrame:
+    """A stored table as written, or a typed empty table when nothing is stored yet."""
+    if path_exists(spark, path):
+        try:
+            return read_table(spark, path, merge_schema)
+        except AnalysisException:
+            pass
+    return spark.createDataFrame([], schema)
+
+
 def read_previous(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A job's own earlier output, or a typed empty table on the first run.
 
