@@ -9,6 +9,7 @@ columns and pushes filters down to the Parquet scans through the whole chain.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +43,10 @@ class Layers:
         window: DateWindow = REPORT_WINDOW,
         calendar: tuple[dt.date | str, dt.date | str] = REPORT_CALENDAR,
         run_date: dt.date | str | None = None,
+        share_events: bool = True,
     ):
         self.spark = prepare_session(spark)
+        self.share_events = share_events
         self.data_dir = data_dir
         self.window = window
         self.calendar = (parse_day(calendar[0]), parse_day(calendar[1]))
@@ -69,7 +72,22 @@ class Layers:
     # silver
     @cached_property
     def events(self) -> DataFrame:
-        return cleaning.clean_events(self.raw_events, self.window)
+        """Cleaned events of the window.
+
+        With ``share_events`` (the default) they are computed once and written
+        as a Parquet table under the session's checkpoint folder, and every
+        model reads that table. Without it, each consumer would repeat the
+        parse and the deduplication shuffle over all raw events, because
+        differently pruned plans cannot reuse one exchange.
+        """
+        clean = cleaning.clean_events(self.raw_events, self.window)
+        if not self.share_events:
+            return clean
+        from subpulse.plans.jobs import shared_root
+
+        path = f"{shared_root(self.spark).rstrip('/')}/subpulse-silver-{uuid.uuid4().hex[:12]}"
+        clean.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def subscriptions(self) -> DataFrame:

@@ -17,8 +17,10 @@ from subpulse.operators import acquisition, cleaning, engagement, models, qualit
 from subpulse.plans.layers import REPORT_CALENDAR, Layers
 
 
-def _layers(spark: SparkSession, data_dir: str) -> Layers:
-    return Layers(spark, data_dir)
+def _layers(spark: SparkSession, data_dir: str, share_events: bool = True) -> Layers:
+    """The model graph of one folder; ``share_events`` stores the silver events once
+    for reports that read them through several models."""
+    return Layers(spark, data_dir, share_events=share_events)
 
 
 # --- bronze ---------------------------------------------------------------
@@ -30,7 +32,7 @@ def raw_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- silver ---------------------------------------------------------------
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).events
+    return _layers(spark, data_dir, share_events=False).events
 
 
 def clean_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +50,11 @@ def clean_currency_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- intermediate and marts -----------------------------------------------
 
 def amounts_to_euros(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).amounts
+    return _layers(spark, data_dir, share_events=False).amounts
 
 
 def users_first_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).first_seen
+    return _layers(spark, data_dir, share_events=False).first_seen
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +66,11 @@ def dau_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_revenue_gross(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).gross
+    return _layers(spark, data_dir, share_events=False).gross
 
 
 def daily_revenue_net(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).net
+    return _layers(spark, data_dir, share_events=False).net
 
 
 def mrr_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +106,7 @@ def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay = _layers(spark, data_dir)
+    lay = _layers(spark, data_dir, share_events=False)
     return engagement.rolling_active_users(lay.spark, lay.events, lay.window)
 
 
@@ -114,17 +116,17 @@ def revenue_by_channel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_currency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay = _layers(spark, data_dir)
+    lay = _layers(spark, data_dir, share_events=False)
     return revenue.revenue_by_currency(lay.events, lay.window)
 
 
 def unconverted_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay = _layers(spark, data_dir)
+    lay = _layers(spark, data_dir, share_events=False)
     return revenue.unconverted_revenue(lay.amounts, lay.window)
 
 
 def refund_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay = _layers(spark, data_dir)
+    lay = _layers(spark, data_dir, share_events=False)
     return revenue.refund_rate(lay.amounts, lay.window)
 
 
@@ -241,7 +243,7 @@ def user_ltv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.revenue_forecast(_layers(spark, data_dir).net)
+    return models.revenue_forecast(_layers(spark, data_dir, share_events=False).net)
 
 
 def spend_allocation_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +262,7 @@ def raw_event_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unique_event_id_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.unique_event_ids(_layers(spark, data_dir).events)
+    return quality.unique_event_ids(_layers(spark, data_dir, share_events=False).events)
 
 
 def spend_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,22 +304,22 @@ def missing_rate_days(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- sketches -------------------------------------------------------------
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay = _layers(spark, data_dir)
+    lay = _layers(spark, data_dir, share_events=False)
     return sketches.approx_daily_active_users(lay.events, lay.window)
 
 
 def approx_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay = _layers(spark, data_dir)
+    lay = _layers(spark, data_dir, share_events=False)
     return sketches.approx_rolling_active_users(lay.spark, lay.events, lay.window, 28)
 
 
 def approx_purchase_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay = _layers(spark, data_dir)
+    lay = _layers(spark, data_dir, share_events=False)
     return sketches.approx_purchase_quantiles(lay.amounts, lay.window)
 
 
 def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay = _layers(spark, data_dir)
+    lay = _layers(spark, data_dir, share_events=False)
     return sketches.approx_top_pages(lay.events, lay.window)
 
 
