@@ -24,12 +24,12 @@ from subpulse.sources.schemas import (
 
 def read_events_json(spark: SparkSession, path: str) -> DataFrame:
     """Newline-delimited JSON event files, every field as text."""
-    return spark.read.schema(RAW_EVENTS).json(path)
+    return _conform(spark.read.schema(RAW_EVENTS).json(path), RAW_EVENTS)
 
 
 def read_subscriptions_json(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Subscription JSON: one document per line, or one array when ``multiline``."""
-    return spark.read.schema(RAW_SUBSCRIPTIONS).option("multiLine", multiline).json(path)
+    return _conform(spark.read.schema(RAW_SUBSCRIPTIONS).option("multiLine", multiline).json(path), RAW_SUBSCRIPTIONS)
 
 
 def read_spend_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -25,6 +25,17 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, fmt:
     writer.save(path)
 
 
+def land_bronze(raw: DataFrame, target: str, fmt: str = "parquet") -> None:
+    """Copy a raw feed, values unchanged, into a columnar bronze table, replacing any earlier copy."""
+    write_table(raw, target, fmt=fmt)
+
+
+def as_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish a DataFrame as a session view, so SQL users can query the model by name."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: str, fmt: str = "parquet") -> None:
     """Replace exactly the partitions present in ``df``; all other partitions stay.
 
