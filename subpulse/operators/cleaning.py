@@ -31,6 +31,21 @@ def normalise_currency(col: Column, default: str | None = None) -> Column:
     return F.when(col.isNull() | (F.trim(col) == ""), F.lit(default)).otherwise(trimmed)
 
 
+def written_day_in_window(text: Column, window: DateWindow | None) -> Column:
+    """Window test on the date written at the start of a timestamp string.
+
+    For a string that parses as a timestamp its first ten characters are a
+    real YYYY-MM-DD date, so comparing them as text equals comparing dates.
+    The test is cheap and runs before the timestamp parse, so rows outside
+    the window are dropped without being parsed (this filter must be
+    combined with a valid-timestamp test).
+    """
+    if window is None:
+        return F.lit(True)
+    day = F.substring(text, 1, 10)
+    return day.between(F.lit(window.start.isoformat()), F.lit(window.end.isoformat()))
+
+
 def typed_events(raw: DataFrame) -> DataFrame:
     """Raw events with every cleaned column computed, before any row is dropped."""
     return raw.select(
@@ -58,10 +73,10 @@ def clean_events(raw: DataFrame, window: DateWindow | None = None) -> DataFrame:
     greatest remaining columns in order, NULLs last.
     """
     typed = typed_events(raw).where(
-        F.col("event_id").isNotNull()
+        written_day_in_window(F.col("timestamp"), window)
+        & F.col("event_id").isNotNull()
         & F.col("user_id").isNotNull()
         & F.col("o_ts").isNotNull()
-        & in_window(F.col("event_date"), window)
     )
     order = ["event_date", "refers_to_event_id", "channel", "page", "schema_version", "amount", "currency", "tax"]
     return keep_greatest(typed, EVENT_KEY, order).select(*typed.columns)
@@ -94,10 +109,10 @@ def clean_subscriptions(raw: DataFrame, window: DateWindow | None = None, keep_r
     ``raw_end_date`` (it breaks ties last, so a written value beats NULL).
     """
     typed = typed_subscriptions(raw, keep_raw_end).where(
-        F.col("subscription_id").isNotNull()
+        written_day_in_window(F.col("created_at"), window)
+        & F.col("subscription_id").isNotNull()
         & F.col("user_id").isNotNull()
         & F.col("created_at").isNotNull()
-        & in_window(F.col("event_date"), window)
     )
     order = ["plan_id", "price", "currency", "start_date", "event_date", "end_date"]
     if keep_raw_end:

@@ -21,6 +21,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,12 +129,17 @@ def refresh_net_revenue(
     the window and replaces just those partitions of the net revenue table.
     """
     wide = window.shift(1, 1)
-    events = cleaning.clean_events(raw_events, wide)
-    replace_window(events, wh.events, "event_date", window)
-    amounts = revenue.amounts_to_euros(events, rates, wide)
-    replace_window(amounts, wh.amounts, "event_date", window)
-    net = revenue.net_revenue(amounts, wide)
-    replace_window(net, wh.net, "date_day", window)
+    # The window's cleaned events feed three writes; keep them for the run
+    # instead of repeating the parse and the deduplication shuffle each time.
+    events = cleaning.clean_events(raw_events, wide).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        replace_window(events, wh.events, "event_date", window)
+        amounts = revenue.amounts_to_euros(events, rates, wide)
+        replace_window(amounts, wh.amounts, "event_date", window)
+        net = revenue.net_revenue(amounts, wide)
+        replace_window(net, wh.net, "date_day", window)
+    finally:
+        events.unpersist()
 
 
 # --- activity -------------------------------------------------------------
@@ -232,9 +238,13 @@ def merge_ltv(spark: SparkSession, incoming: DataFrame, wh: Warehouse) -> None:
     that incoming rows touch are rewritten.
     """
     keys = ["user_id", "event_date"]
-    require_unique(incoming, keys)
+    per_day = incoming.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users")
+    ).collect()
+    if any(r.n_rows != r.n_users for r in per_day):
+        require_unique(incoming, keys)
     previous = _stored(spark, wh.ltv, schemas.LTV)
-    dates = [r.event_date for r in incoming.select("event_date").distinct().collect()]
+    dates = [r.event_date for r in per_day]
     touched = previous.where(F.col("event_date").isin(dates))
     merged = _materialise(upsert(touched, incoming, keys).select(*schemas.LTV.fieldNames()))
     replace_partitions(merged, wh.ltv, "event_date")
