@@ -29,6 +29,7 @@ from subpulse.functions.dates import DateWindow, in_window, parse_day
 from subpulse.operators import acquisition, cleaning, engagement, revenue, subscriptions
 from subpulse.sources import schemas
 from subpulse.sources.readers import path_exists, read_or_empty, read_previous, read_table
+from subpulse.functions.dedup import keep_greatest
 from subpulse.sources.storage import replace_partitions, replace_window, require_unique, upsert, write_table
 
 
@@ -78,6 +79,10 @@ class Warehouse:
     def ltv(self) -> str:
         return self.path("gold/ltv_per_user")
 
+    @property
+    def ltv_latest(self) -> str:
+        return self.path("gold/ltv_latest_per_user")
+
     @property
     def ledger(self) -> str:
         return self.path("gold/mrr_daily")
@@ -216,26 +221,50 @@ def run_ltv(
     window: DateWindow,
     full_refresh: bool = False,
 ) -> DataFrame:
-    """One LTV run: opening balances from the stored table, merged by (user_id, event_date).
-
-    With ``full_refresh`` the stored state is ignored and the whole table is
-    replaced. Returns the rows the run produced.
+    """One LTV run: opening balances, then a merge by (user_id, event_date).
+
+    Opening balances come from a compact side table holding each user's latest
+    stored row, so a daily run reads one row per user instead of the whole
+    history (users x days). Only when that table is missing, or the run
+    revisits days before some user's latest row, does the run fall back to
+    the latest stored row before the window from the full table. With
+    ``full_refresh`` the stored state is ignored and both tables are replaced.
+    Returns the rows the run produced.
     """
     if full_refresh:
-        incoming = acquisition.ltv_per_user(amounts, channels, window)
+        incoming = _materialise(acquisition.ltv_per_user(amounts, channels, window))
         write_table(incoming, wh.ltv, partition_by="event_date")
+        write_table(_latest_rows(incoming), wh.ltv_latest)
         return incoming
-    previous = _stored(spark, wh.ltv, schemas.LTV)
-    incoming = _materialise(acquisition.ltv_per_user(amounts, channels, window, previous))
+    incoming = _materialise(acquisition.ltv_per_user(amounts, channels, window, _opening_source(spark, wh, window)))
     merge_ltv(spark, incoming, wh)
     return incoming
 
 
+def _latest_rows(ltv: DataFrame) -> DataFrame:
+    """Each user's row with the largest event_date, in the LTV table's columns."""
+    latest = ltv.groupBy("user_id").agg(
+        F.max_by(F.struct("channel", "ltv"), F.col("event_date")).alias("v"), F.max("event_date").alias("event_date")
+    )
+    return latest.select("user_id", F.col("v.channel").alias("channel"), "event_date", F.col("v.ltv").alias("ltv"))
+
+
+def _opening_source(spark: SparkSession, wh: Warehouse, window: DateWindow) -> DataFrame:
+    """Rows from which the run's opening balances are taken (latest row per user before the window)."""
+    stored = _stored(spark, wh.ltv, schemas.LTV)
+    if not path_exists(spark, wh.ltv_latest):
+        return stored
+    latest = read_or_empty(spark, wh.ltv_latest, schemas.LTV)
+    revisits = latest.where(F.col("event_date") >= F.lit(window.start)).limit(1).count() > 0
+    return stored if revisits else latest
+
+
 def merge_ltv(spark: SparkSession, incoming: DataFrame, wh: Warehouse) -> None:
     """Merge LTV rows into the stored table by (user_id, event_date).
 
     Incoming rows that repeat a key are rejected. Only the date partitions
-    that incoming rows touch are rewritten.
+    that incoming rows touch are rewritten, and the per-user latest-row table
+    is updated to match.
     """
     keys = ["user_id", "event_date"]
     per_day = incoming.groupBy("event_date").agg(
@@ -244,10 +273,16 @@ def merge_ltv(spark: SparkSession, incoming: DataFrame, wh: Warehouse) -> None:
     if any(r.n_rows != r.n_users for r in per_day):
         require_unique(incoming, keys)
     previous = _stored(spark, wh.ltv, schemas.LTV)
+    keep_latest = path_exists(spark, wh.ltv_latest) or not previous.take(1)
     dates = [r.event_date for r in per_day]
     touched = previous.where(F.col("event_date").isin(dates))
     merged = _materialise(upsert(touched, incoming, keys).select(*schemas.LTV.fieldNames()))
     replace_partitions(merged, wh.ltv, "event_date")
+    if keep_latest:
+        old = read_or_empty(spark, wh.ltv_latest, schemas.LTV).withColumn("rank", F.lit(0))
+        new = _latest_rows(incoming).withColumn("rank", F.lit(1))
+        latest = keep_greatest(old.unionByName(new), ["user_id"], ["event_date", "rank"]).drop("rank")
+        write_table(_materialise(latest), wh.ltv_latest)
 
 
 def stored_ltv(spark: SparkSession, wh: Warehouse) -> DataFrame:
