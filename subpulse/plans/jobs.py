@@ -18,6 +18,7 @@ checkpoint folder, which cuts the lineage to the files it replaces.
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -34,11 +35,20 @@ from subpulse.sources.storage import replace_partitions, replace_window, require
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names as its checkpoint directory."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("the session names no checkpoint directory (spark.checkpoint.dir)")
-    return root
+    """The shared folder the cluster names as its checkpoint directory.
+
+    A cluster session must name one (``spark.checkpoint.dir``). A local-mode
+    session runs on one machine, where a fresh temporary folder is shared by
+    every task, so one is created for it when it names none.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="subpulse-local-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError("the session names no checkpoint directory (spark.checkpoint.dir)")
 
 
 def fresh_warehouse(spark: SparkSession, label: str = "warehouse") -> "Warehouse":
@@ -106,6 +116,7 @@ def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def _materialise(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint before overwriting a table the plan reads."""
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
