@@ -91,13 +91,16 @@ amounts AS (
   WHERE e.event_type IN ('purchase', 'refund')
 )"""
 
-SUBS = f"""
+def _subs(keep_raw_end: bool = False) -> str:
+    raw_end = "end_date AS raw_end_date, " if keep_raw_end else ""
+    raw_end_order = ", raw_end_date DESC NULLS LAST" if keep_raw_end else ""
+    return f"""
 sub_typed AS (
   SELECT subscription_id, user_id, plan_id, {_num('price')} AS price, status,
          upper(trim(currency, ' ')) AS currency, {_day('start_date')} AS start_date,
          {_ts('created_at')} AS created_at,
          CASE WHEN {_ts('created_at')} IS NOT NULL THEN TRY_CAST(substr(created_at, 1, 10) AS DATE) END AS event_date,
-         coalesce({_day('end_date')}, DATE '9999-12-31') AS end_date
+         {raw_end}coalesce({_day('end_date')}, DATE '9999-12-31') AS end_date
   FROM subscriptions
 ),
 subs AS (
@@ -105,13 +108,16 @@ subs AS (
     SELECT *, row_number() OVER (
       PARTITION BY subscription_id, user_id, status, created_at
       ORDER BY plan_id DESC NULLS LAST, price DESC NULLS LAST, currency DESC NULLS LAST,
-               start_date DESC NULLS LAST, event_date DESC NULLS LAST, end_date DESC NULLS LAST) AS rn
+               start_date DESC NULLS LAST, event_date DESC NULLS LAST, end_date DESC NULLS LAST{raw_end_order}) AS rn
     FROM sub_typed
     WHERE subscription_id IS NOT NULL AND user_id IS NOT NULL AND created_at IS NOT NULL
       AND event_date BETWEEN {W_START} AND {W_END}
   ) WHERE rn = 1
 )"""
 
+
+SUBS = _subs()
+
 SPEND = f"""
 spend_typed AS (
   SELECT {_day('date')} AS spend_date, trim(channel, ' ') AS channel, {_num('spend')} AS spend FROM marketing_spend
@@ -379,6 +385,162 @@ ROLLING_ACTIVE_USERS = _q(
           FROM (SELECT unnest(generate_series({W_START}, {W_END}, INTERVAL 1 DAY)) AS day) d)""",
 )
 
+
+LTV_CAC_RATIO = _q(
+    LTV + "," + CAC,
+    f"""SELECT t.event_date, t.channel, t.total_ltv, c.cac,
+               CASE WHEN c.cac IS NULL OR c.cac = 0 THEN NULL ELSE
+                 {_half_up('CAST(round(t.total_ltv * 10000) AS HUGEINT)', 'CAST(round(c.cac * 10000) AS HUGEINT)', 2, 20)} END
+               AS ltv_cac_ratio
+        FROM (SELECT event_date, channel, CAST(sum(CAST(ltv AS DECIMAL(20,2))) AS DECIMAL(20,4)) AS total_ltv
+              FROM ltv GROUP BY 1, 2) t
+        LEFT JOIN cac c ON c.event_date = t.event_date AND c.channel = t.channel""",
+)
+DAILY_KPIS = _q(
+    AMOUNTS + "," + DAU + "," + SPEND + "," + SUBS + "," + MRR_LEDGER_BODY,
+    f"""SELECT CAST(d.day AS DATE) AS day,
+               coalesce(a.active_users, 0) AS active_users, coalesce(a.new_users, 0) AS new_users,
+               g.gross_revenue, n.net_revenue, s.spend, m.mrr
+        FROM (SELECT unnest(generate_series({W_START}, {W_END}, INTERVAL 1 DAY)) AS day) d
+        LEFT JOIN (SELECT event_date, count(*) AS active_users, count(*) FILTER (WHERE is_new_user = 1) AS new_users
+                   FROM dau GROUP BY 1) a ON a.event_date = CAST(d.day AS DATE)
+        LEFT JOIN (SELECT event_date, CAST(sum(amount_in_euros) AS DECIMAL(22,2)) AS gross_revenue FROM amounts
+                   WHERE event_type = 'purchase' GROUP BY 1) g ON g.event_date = CAST(d.day AS DATE)
+        LEFT JOIN (SELECT CAST(o_ts AS DATE) AS date_day,
+                          CAST(sum(CASE WHEN event_type = 'purchase' THEN amount_in_euros - tax_in_euros
+                                        WHEN event_type = 'refund' THEN -amount_in_euros END) AS DECIMAL(23,2)) AS net_revenue
+                   FROM amounts GROUP BY 1) n ON n.date_day = CAST(d.day AS DATE)
+        LEFT JOIN (SELECT spend_date, sum(spend) AS spend FROM spend GROUP BY 1) s ON s.spend_date = CAST(d.day AS DATE)
+        LEFT JOIN (SELECT date_day, sum(mrr_value) AS mrr FROM ledger GROUP BY 1) m ON m.date_day = CAST(d.day AS DATE)""",
+)
+SUBSCRIPTION_LATEST_STATE = _q(
+    SUBS,
+    """SELECT subscription_id, user_id, plan_id, price, status, currency, start_date, end_date, created_at, n_versions
+       FROM (SELECT *, count(*) OVER (PARTITION BY subscription_id) AS n_versions,
+                    row_number() OVER (PARTITION BY subscription_id ORDER BY created_at DESC, user_id DESC NULLS LAST,
+                        status DESC NULLS LAST, plan_id DESC NULLS LAST, price DESC NULLS LAST, currency DESC NULLS LAST,
+                        start_date DESC NULLS LAST, end_date DESC NULLS LAST) AS rn
+             FROM subs) WHERE rn = 1""",
+)
+ACTIVE_SUBSCRIPTIONS_DAILY = _q(
+    SUBS,
+    f"""SELECT day, status, count(DISTINCT subscription_id) AS n_subscriptions FROM (
+          SELECT d.day, v.subscription_id, v.status, v.start_date, v.end_date,
+                 row_number() OVER (PARTITION BY d.day, v.subscription_id ORDER BY v.created_at DESC, v.user_id DESC NULLS LAST,
+                     v.status DESC NULLS LAST, v.plan_id DESC NULLS LAST, v.price DESC NULLS LAST, v.currency DESC NULLS LAST,
+                     v.start_date DESC NULLS LAST, v.end_date DESC NULLS LAST) AS rn
+          FROM (SELECT CAST(unnest(generate_series({CAL_START}, {CAL_END}, INTERVAL 1 DAY)) AS DATE) AS day) d
+          JOIN subs v ON CAST(v.created_at AS DATE) <= d.day)
+        WHERE rn = 1 AND start_date IS NOT NULL AND start_date <= day AND day <= end_date
+        GROUP BY 1, 2""",
+)
+SUBSCRIPTION_DATE_ANOMALIES = _q(
+    _subs(keep_raw_end=True),
+    f"""SELECT subscription_id, user_id, status, created_at, start_date, end_date, reason FROM (
+          SELECT *, 'null_start' AS reason FROM subs WHERE start_date IS NULL
+          UNION ALL SELECT *, 'end_before_start' FROM subs WHERE end_date < start_date
+          UNION ALL SELECT *, 'unparsable_end' FROM subs WHERE raw_end_date IS NOT NULL AND {_day('raw_end_date')} IS NULL)""",
+)
+SIGNUP_TO_PURCHASE_CONVERSION = _q(
+    EVENTS,
+    """SELECT cohort_week, channel, count(*) AS signed_up, sum(p7) AS purchased_7d, sum(p28) AS purchased_28d,
+              sum(p28) / count(*) AS rate_28d
+       FROM (SELECT f.user_id, f.channel, CAST(date_trunc('week', f.signup_date) AS DATE) AS cohort_week,
+                    max(CASE WHEN b.buy_date BETWEEN f.signup_date AND f.signup_date + 7 THEN 1 ELSE 0 END) AS p7,
+                    max(CASE WHEN b.buy_date BETWEEN f.signup_date AND f.signup_date + 28 THEN 1 ELSE 0 END) AS p28
+             FROM (SELECT user_id, arg_min(channel, (o_ts, event_id)) AS channel, arg_min(event_date, (o_ts, event_id)) AS signup_date
+                   FROM ev WHERE event_type = 'signup' GROUP BY 1) f
+             LEFT JOIN (SELECT DISTINCT user_id, event_date AS buy_date FROM ev WHERE event_type = 'purchase') b USING (user_id)
+             GROUP BY 1, 2, 3)
+       GROUP BY 1, 2""",
+)
+BLENDED_CAC_MONTHLY = _q(
+    EVENTS + "," + FIRST_SEEN + "," + SPEND,
+    """SELECT month, coalesce(spend, 0.0) AS spend, coalesce(new_users, 0) AS new_users,
+              CASE WHEN coalesce(new_users, 0) > 0 THEN coalesce(spend, 0.0) / new_users END AS blended_cac
+       FROM (SELECT CAST(date_trunc('month', spend_date) AS DATE) AS month,
+                    sum(CASE WHEN spend < 0 THEN 0.0 ELSE spend END) AS spend FROM spend GROUP BY 1) s
+       FULL JOIN (SELECT CAST(date_trunc('month', first_event_date) AS DATE) AS month, count(*) AS new_users
+                  FROM first_seen GROUP BY 1) u USING (month)""",
+)
+COHORT_REVENUE_BY_WEEK = _q(
+    AMOUNTS,
+    """SELECT s.cohort_week, CAST(floor(datediff('day', s.signup_date, a.event_date) / 7) AS INTEGER) AS week_number,
+              CAST(sum(CASE WHEN a.event_type = 'purchase' THEN a.amount_in_euros - coalesce(a.tax_in_euros, 0)
+                            WHEN a.event_type = 'refund' THEN -a.amount_in_euros END) AS DECIMAL(23,2)) AS revenue,
+              count(DISTINCT CASE WHEN a.event_type = 'purchase' THEN a.user_id END) AS paying_users
+       FROM (SELECT DISTINCT user_id, event_date AS signup_date, CAST(date_trunc('week', event_date) AS DATE) AS cohort_week
+             FROM ev WHERE event_type = 'signup') s
+       JOIN amounts a ON a.user_id = s.user_id AND a.event_date BETWEEN s.signup_date AND s.signup_date + 34
+       GROUP BY 1, 2""",
+)
+USER_PROFILE_SUMMARY = _q(
+    USER_DAILY + "," + SUBS,
+    """SELECT e.user_id, e.first_event_date, e.last_event_date, e.n_events, e.n_active_days,
+              coalesce(c.channel, 'unknown') AS channel, e.n_purchases, coalesce(CAST(r.net AS DOUBLE), 0.0) AS net_revenue,
+              st.subscription_status
+       FROM (SELECT user_id, min(event_date) AS first_event_date, max(event_date) AS last_event_date, count(*) AS n_events,
+                    count(DISTINCT event_date) AS n_active_days, count(*) FILTER (WHERE event_type = 'purchase') AS n_purchases
+             FROM ev GROUP BY 1) e
+       LEFT JOIN channels c USING (user_id)
+       LEFT JOIN (SELECT user_id, sum(revenue) AS net FROM user_daily GROUP BY 1) r USING (user_id)
+       LEFT JOIN (SELECT user_id, arg_max(status, (created_at, status)) AS subscription_status FROM subs GROUP BY 1) st USING (user_id)""",
+)
+CHANNEL_LTV_CAC_SPAN = _q(
+    LTV + "," + SPEND,
+    """SELECT channel, users, spend, total_ltv,
+              CASE WHEN users > 0 THEN spend / users END AS cac,
+              CASE WHEN users > 0 THEN total_ltv / users END AS ltv_per_user,
+              CASE WHEN users > 0 AND spend / users <> 0 THEN (total_ltv / users) / (spend / users) END AS ratio
+       FROM (SELECT channel, coalesce(u.users, 0) AS users, coalesce(p.spend, 0.0) AS spend,
+                    coalesce(CAST(u.total_ltv AS DOUBLE), 0.0) AS total_ltv
+             FROM (SELECT c.channel, count(*) AS users, sum(coalesce(CAST(l.ltv AS DECIMAL(20,2)), 0)) AS total_ltv
+                   FROM channels c LEFT JOIN (SELECT user_id, arg_max(ltv, event_date) AS ltv FROM ltv GROUP BY 1) l USING (user_id)
+                   GROUP BY 1) u
+             FULL JOIN (SELECT channel, sum(CASE WHEN spend < 0 THEN 0.0 ELSE spend END) AS spend FROM spend GROUP BY 1) p
+             USING (channel))""",
+)
+CAC_MATH_CHECK = _q(
+    EVENTS + "," + CAC,
+    "SELECT * FROM cac WHERE new_user_count > 0 AND abs(CAST(cac AS DOUBLE) - spend / new_user_count) > 0.0001",
+)
+RATES_EQUAL_SOURCE_CHECK = _q(
+    RATES,
+    "SELECT 'extra' AS side, * FROM (SELECT * FROM rates EXCEPT SELECT * FROM rates) "
+    "UNION ALL SELECT 'missing', * FROM (SELECT * FROM rates EXCEPT SELECT * FROM rates)",
+)
+MONTHLY_MRR_MOVEMENTS = _q(
+    SUBS,
+    """, ends AS (SELECT CAST(e AS DATE) AS e FROM (VALUES (DATE '2025-12-31'), (DATE '2026-01-31'), (DATE '2026-02-28'),
+                                                          (DATE '2026-03-31')) t(e)),
+       forced AS (
+         SELECT n.e, v.subscription_id, v.status, v.price, v.currency, v.start_date, v.end_date,
+                row_number() OVER (PARTITION BY n.e, v.subscription_id ORDER BY v.created_at DESC, v.user_id DESC NULLS LAST,
+                    v.status DESC NULLS LAST, v.plan_id DESC NULLS LAST, v.price DESC NULLS LAST, v.currency DESC NULLS LAST,
+                    v.start_date DESC NULLS LAST, v.end_date DESC NULLS LAST) AS rn
+         FROM ends n JOIN subs v ON CAST(v.created_at AS DATE) <= n.e),
+       vals AS (
+         SELECT e, subscription_id, currency, price AS value FROM forced
+         WHERE rn = 1 AND status IN ('active', 'past_due') AND price IS NOT NULL AND price <> 0
+           AND start_date <= e AND e <= end_date),
+       months AS (SELECT CAST(e + 1 AS DATE) AS month_first, e AS prev_e, CAST(last_day(e + 1) AS DATE) AS cur_e FROM ends
+                  WHERE e < DATE '2026-03-31'),
+       pairs AS (
+         SELECT m.month_first AS month, k.currency, k.subscription_id,
+                coalesce(max(c.value), 0) AS cur, coalesce(max(p.value), 0) AS prev
+         FROM months m
+         JOIN (SELECT DISTINCT subscription_id, currency, e FROM vals) k ON k.e IN (m.prev_e, m.cur_e)
+         LEFT JOIN vals c ON c.subscription_id = k.subscription_id AND c.currency IS NOT DISTINCT FROM k.currency AND c.e = m.cur_e
+         LEFT JOIN vals p ON p.subscription_id = k.subscription_id AND p.currency IS NOT DISTINCT FROM k.currency AND p.e = m.prev_e
+         GROUP BY 1, 2, 3)
+    SELECT month, currency, sum(cur) AS mrr,
+           sum(CASE WHEN prev = 0 AND cur <> 0 THEN cur ELSE 0 END) AS new,
+           sum(CASE WHEN prev <> 0 AND cur <> 0 AND cur > prev THEN cur - prev ELSE 0 END) AS expansion,
+           sum(CASE WHEN prev <> 0 AND cur <> 0 AND cur < prev THEN prev - cur ELSE 0 END) AS contraction,
+           sum(CASE WHEN prev <> 0 AND cur = 0 THEN prev ELSE 0 END) AS churned
+    FROM pairs GROUP BY 1, 2""",
+)
+
 REFERENCE_SQL = {
     "clean_events": CLEAN_EVENTS,
     "clean_subscriptions": CLEAN_SUBSCRIPTIONS,
@@ -414,4 +576,17 @@ REFERENCE_SQL = {
     "trial_conversion_by_week": TRIAL_CONVERSION_BY_WEEK,
     "missing_rate_days": MISSING_RATE_DAYS,
     "rolling_active_users": ROLLING_ACTIVE_USERS,
+    "ltv_cac_ratio": LTV_CAC_RATIO,
+    "daily_kpis": DAILY_KPIS,
+    "subscription_latest_state": SUBSCRIPTION_LATEST_STATE,
+    "active_subscriptions_daily": ACTIVE_SUBSCRIPTIONS_DAILY,
+    "subscription_date_anomalies": SUBSCRIPTION_DATE_ANOMALIES,
+    "signup_to_purchase_conversion": SIGNUP_TO_PURCHASE_CONVERSION,
+    "blended_cac_monthly": BLENDED_CAC_MONTHLY,
+    "cohort_revenue_by_week": COHORT_REVENUE_BY_WEEK,
+    "user_profile_summary": USER_PROFILE_SUMMARY,
+    "channel_ltv_cac_span": CHANNEL_LTV_CAC_SPAN,
+    "cac_math_check": CAC_MATH_CHECK,
+    "rates_equal_source_check": RATES_EQUAL_SOURCE_CHECK,
+    "monthly_mrr_movements": MONTHLY_MRR_MOVEMENTS,
 }
