@@ -484,7 +484,10 @@ USER_PROFILE_SUMMARY = _q(
              FROM ev GROUP BY 1) e
        LEFT JOIN channels c USING (user_id)
        LEFT JOIN (SELECT user_id, sum(revenue) AS net FROM user_daily GROUP BY 1) r USING (user_id)
-       LEFT JOIN (SELECT user_id, arg_max(status, (created_at, status)) AS subscription_status FROM subs GROUP BY 1) st USING (user_id)""",
+       LEFT JOIN (SELECT user_id, status AS subscription_status FROM (
+                    SELECT user_id, status, row_number() OVER (
+                        PARTITION BY user_id ORDER BY created_at DESC, status DESC NULLS LAST) AS rn FROM subs)
+                  WHERE rn = 1) st USING (user_id)""",
 )
 CHANNEL_LTV_CAC_SPAN = _q(
     LTV + "," + SPEND,
