@@ -466,8 +466,8 @@ BLENDED_CAC_MONTHLY = _q(
 COHORT_REVENUE_BY_WEEK = _q(
     AMOUNTS,
     """SELECT s.cohort_week, CAST(floor(datediff('day', s.signup_date, a.event_date) / 7) AS INTEGER) AS week_number,
-              CAST(sum(CASE WHEN a.event_type = 'purchase' THEN a.amount_in_euros - coalesce(a.tax_in_euros, 0)
-                            WHEN a.event_type = 'refund' THEN -a.amount_in_euros END) AS DECIMAL(23,2)) AS revenue,
+              CAST(coalesce(sum(CASE WHEN a.event_type = 'purchase' THEN a.amount_in_euros - coalesce(a.tax_in_euros, 0)
+                            WHEN a.event_type = 'refund' THEN -a.amount_in_euros END), 0) AS DECIMAL(23,2)) AS revenue,
               count(DISTINCT CASE WHEN a.event_type = 'purchase' THEN a.user_id END) AS paying_users
        FROM (SELECT DISTINCT user_id, event_date AS signup_date, CAST(date_trunc('week', event_date) AS DATE) AS cohort_week
              FROM ev WHERE event_type = 'signup') s
