@@ -249,3 +249,22 @@ def test_ratio_rounds_half_up_exactly(spark):
     df = spark.createDataFrame([(1, 8), (29, 200), (-1, 8), (2, 3), (5, 0)], "n long, d long")
     got = [r[0] for r in df.select(ratio_half_up(F.col("n"), F.col("d"), 10, 2)).collect()]
     assert got == [Decimal("0.13"), Decimal("0.15"), Decimal("-0.13"), Decimal("0.67"), None]
+
+
+def test_results_do_not_depend_on_row_order_or_partitioning(spark, data_root):
+    import os
+
+    from subpulse.plans.compare import diff_rows
+    from subpulse.sources.readers import read_raw
+
+    raw = read_raw(spark, os.path.join(data_root, "odd"), "app_events")
+    window = DateWindow("2025-12-25", 120)
+    shuffled = raw.withColumn("__r", F.rand(7)).orderBy("__r").drop("__r").repartition(13)
+    for build in (
+        lambda r: cleaning.clean_events(r, window),
+        lambda r: engagement.cohort_retention(cleaning.clean_events(r, window)),
+        lambda r: engagement.first_seen(cleaning.clean_events(r, window)),
+    ):
+        a = [tuple(x) for x in build(raw).collect()]
+        b = [tuple(x) for x in build(shuffled).collect()]
+        assert diff_rows(a, b) == ""
