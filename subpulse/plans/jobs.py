@@ -222,6 +222,24 @@ def refresh_retention(spark: SparkSession, wh: Warehouse, window: DateWindow, ma
     replace_partitions(cohorts, wh.retention, "cohort_week")
 
 
+# --- backfill -------------------------------------------------------------
+
+def backfill(
+    spark: SparkSession, raw_events: DataFrame, rates: DataFrame, wh: Warehouse, window: DateWindow
+) -> None:
+    """Rebuild a historical range of the event-driven tables with the same logic, in one pass.
+
+    Runs, in dependency order: silver events, converted amounts and net
+    revenue; first-seen dates and active users (moving stored first days
+    earlier where the range reveals older activity); and every cohort week
+    the range can change. Stored LTV depends on all later days, so it is
+    refreshed with ``run_ltv`` over a window that reaches the latest stored day.
+    """
+    refresh_net_revenue(spark, raw_events, rates, wh, window)
+    refresh_activity(spark, wh, window)
+    refresh_retention(spark, wh, window)
+
+
 # --- lifetime value -------------------------------------------------------
 
 def run_ltv(
