@@ -115,9 +115,16 @@ def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint before overwriting a table the plan reads."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage before overwriting a table the plan reads.
+
+    The rows are written once as Parquet to a fresh folder under the shared
+    checkpoint directory and read back: one computation, columnar storage,
+    and nothing that a lost executor could take with it.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark).rstrip('/')}/subpulse-stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # --- silver ---------------------------------------------------------------
