@@ -9,14 +9,32 @@ same window replaces partitions and never appends to them.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subpulse.functions.dates import DateWindow
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor sees: the session's checkpoint directory, or its warehouse
+    directory where no checkpoint directory is named."""
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
+    return root.rstrip("/")
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a new shared folder and read it back.
+
+    Later steps then read files instead of recomputing ``df``, also after an executor is lost.
+    """
+    path = f"{shared_folder(df.sparkSession)}/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, fmt: str = "parquet") -> None:
     """Replace a whole table (optionally partitioned by one column)."""
     writer = df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "static")
