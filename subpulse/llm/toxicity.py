@@ -6,9 +6,11 @@ letters, or for none, at a price. The Viterbi algorithm finds the reading that i
 language model of characters, which is counted over all documents. Texts are then scored by the words
 they hold, plain or restored.
 
-Which words mark a toxic text is learned from at most ``TRAINING_ROWS`` labelled documents. A word
-counts once for each different word that it first follows, so many copies of one text teach no more
-than the text itself. The score is the logistic function of the found words' summed evidence.
+Which words mark a toxic text is learned from at most ``TRAINING_ROWS`` labelled documents. So are
+stems, for languages that build insults by endings: a text holds a stem if two or more of its words
+start with it. A word or stem counts once for each different word that it first follows, so many
+copies of one text teach no more than the text itself. The score is the logistic function of the
+summed evidence of what is found.
 
 A null text counts as an empty one and gets the score of a text without such words. Repeated rows
 score alike. With no toxic labels, all texts score low.
@@ -16,7 +18,9 @@ score alike. With no toxic labels, all texts score low.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import lru_cache
 
 import numpy as np
@@ -30,12 +34,13 @@ from subpulse.llm.texts import documents, find_words, hash_words, in_chunks, low
 
 TRAINING_ROWS = 8_000
 MIN_CONTEXTS = 4
-MIN_SHARE = 0.9
+MIN_SHARE = 0.8
 MAX_DISGUISED = 40
 
 # Letters that a character may stand for besides itself.
 LOOKS_LIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "il", "|": "il", "+": "t"}
-DISGUISE_COST, DROP_COST, REPEAT_COST = 1.0, 4.0, 0.5
+DISGUISE_COST, DROP_COST, REPEAT_COST = 1.0, 8.0, 0.5
+STEM_BYTES = range(4, 9)
 
 LETTERS = byte_table(bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(128, 256)))
 INSIDE = byte_table("".join(LOOKS_LIKE).encode())
@@ -131,52 +136,79 @@ def restored(texts: pa.Array, decoder: Decoder) -> tuple[np.ndarray, list[str]]:
     return owners, [decoder.restore(w) for w in found]
 
 
+def first_contexts(words: list[bytes]) -> dict[bytes, bytes]:
+    """Each word and stem (marked by ``*``) with the word before its first occurrence."""
+    first, stems, before = {}, {}, b""
+    for word in words:
+        if word not in first:
+            first[word] = before
+            for size in STEM_BYTES:
+                if len(word) > size:
+                    stems.setdefault(word[:size], []).append(before)
+        before = word
+    return first | {stem + b"*": found[0] for stem, found in stems.items() if len(found) > 1}
+
+
 def word_contexts(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """Each word of labelled documents with the one before its first occurrence (label, word, before)."""
+    """The words and stems of labelled documents with their first contexts (label, word, before)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(model)
-        for batch in in_chunks(batches):
+        for batch in in_chunks(batches, most=1 << 18):
             words = find_words(batch["text"], ~LETTERS)
             data = lower_ascii(words.data).tobytes()
-            labels, rows = batch["label"].to_pylist(), []
-            more = [{} for _ in labels]
+            more = [{} for _ in range(batch.num_rows)]
             for owner, word in zip(*restored(batch["text"], decoder)):
-                more[owner].setdefault(word, f"restored {len(more[owner])}")
-            for i, (a, b) in enumerate(zip(words.first, words.first[1:])):
-                first, before = {}, ""
-                for start, end in zip(words.start[a:b].tolist(), words.end[a:b].tolist()):
-                    word = data[start:end].decode("utf-8")
-                    first.setdefault(word, before)
-                    before = word
-                rows += [(labels[i], w, x) for w, x in {**more[i], **first}.items()]
+                more[owner].setdefault(word.encode(), b"restored")
+            rows = []
+            for label, extra, a, b in zip(batch["label"].to_pylist(), more, words.first, words.first[1:]):
+                found = first_contexts([data[x:y] for x, y in zip(words.start[a:b].tolist(), words.end[a:b].tolist())])
+                rows += [(label, w, x) for w, x in {**extra, **found}.items()]
             label, word, before = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_pydict({"label": pa.array(label, pa.int32()), "word": pa.array(word, pa.string()), "before": pa.array(before, pa.string())})
+            yield pa.RecordBatch.from_pydict({"label": pa.array(label, pa.int32()), "word": pa.array(word, pa.binary()), "before": pa.array(before, pa.binary())})
+
+    return docs.select("label", "text").mapInArrow(run, "label int, word binary, before binary")
+
+
+def squeezed(word: str) -> str:
+    """The word with repeated letters written once."""
+    return "".join(c for c, before in zip(word, " " + word) if c != before)
+
 
-    return docs.select("label", "text").mapInArrow(run, "label int, word string, before string")
+def lookup(known: list[bytes], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``hashes`` belong to known words, and to which."""
+    own = hash_words(find_words(pa.array(known, pa.binary()), ~LETTERS))
+    order = np.argsort(own)
+    place = order[np.minimum(np.searchsorted(own[order], hashes), len(known) - 1)]
+    hit = np.flatnonzero(own[place] == hashes)
+    return hit, place[hit]
 
 
 class ToxicWords:
-    """Words with their evidence (log odds), and the log odds of a text that holds none."""
+    """Words and stems with their evidence (log odds), and the log odds of a text that holds none."""
 
-    def __init__(self, evidence: dict[str, float], base: float, model: np.ndarray):
+    def __init__(self, evidence: dict[bytes, float], base: float, model: np.ndarray):
         self.evidence, self.base, self.model = evidence, base, model
 
     def score(self, texts: pa.Array, decoder: Decoder) -> np.ndarray:
-        known = sorted(self.evidence)
+        words, found = find_words(texts, ~LETTERS), set()
+        text, hashes = words.text, hash_words(words, lower=True)
+        whole = sorted(w for w in self.evidence if not w.endswith(b"*"))
+        if whole:
+            hit, which = lookup(whole, hashes)
+            found |= {(o, whole[i]) for o, i in zip(text[hit].tolist(), which.tolist())}
+            plain = {squeezed(w.decode()): w for w in whole}
+            found |= {(int(o), plain[x]) for o, w in zip(*restored(texts, decoder)) if (x := squeezed(w)) in plain}
+        for size in STEM_BYTES:
+            stems = sorted(w[:-1] for w in self.evidence if w.endswith(b"*") and len(w) == size + 1)
+            if stems:
+                long = np.flatnonzero(words.end - words.start > size)
+                hit, which = lookup(stems, hash_words(replace(words, start=words.start[long], end=words.start[long] + size), lower=True))
+                held = Counter((o, i) for o, i, _ in set(zip(text[long[hit]].tolist(), which.tolist(), hashes[long[hit]].tolist())))
+                found |= {(o, stems[i] + b"*") for (o, i), n in held.items() if n > 1}
         total = np.full(len(texts), self.base)
-        if known:
-            hashes = hash_words(find_words(pa.array(known), ~LETTERS))
-            order = np.argsort(hashes)
-            words = find_words(texts, ~LETTERS)
-            own = hash_words(words, lower=True)
-            place = order[np.minimum(np.searchsorted(hashes[order], own), len(known) - 1)]
-            hit = hashes[place] == own
-            found = set(zip(words.text[hit].tolist(), place[hit].tolist()))
-            number = {w: i for i, w in enumerate(known)}
-            found |= {(int(o), number[w]) for o, w in zip(*restored(texts, decoder)) if w in number}
-            for owner, i in sorted(found):
-                total[owner] += self.evidence[known[i]]
+        for owner, word in sorted(found):
+            total[owner] += self.evidence[word]
         return 1 / (1 + np.exp(-total))
 
 
@@ -189,7 +221,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicWords:
     counts = contexts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("all_toxic")).alias("other"))
     telling = counts.where((F.col("toxic") >= MIN_CONTEXTS) & (F.col("toxic") >= MIN_SHARE * (F.col("toxic") + F.col("other"))))
     toxic, other = sizes["toxic"] + 1.0, sizes["n"] - sizes["toxic"] + 1.0
-    evidence = {r.word: float(np.log((r.toxic + 0.5) / toxic) - np.log((r.other + 0.5) / other)) for r in telling.collect()}
+    evidence = {bytes(r.word): float(np.log((r.toxic + 0.5) / toxic) - np.log((r.other + 0.5) / other)) for r in telling.collect()}
     # A text without any telling word is less likely to be toxic than the average one.
     return ToxicWords(evidence, float(np.log(toxic / other)) - 1.0, model)
 
@@ -205,6 +237,17 @@ def score_documents(docs: DataFrame, words: ToxicWords) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")
 
 
+def drop_toxic(docs: DataFrame, words: ToxicWords, least: float = 0.3) -> DataFrame:
+    """The documents that score below ``least``, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = Decoder(words.model)
+        for batch in in_chunks(batches):
+            yield batch.filter(pa.array(words.score(batch["text"], decoder) < least))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the labels of three folds of four and score all documents."""
     docs, held_out = documents(spark, data_dir), in_fold("doc_id", 4, 2)
