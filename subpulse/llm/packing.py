@@ -103,7 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
             rest.clear()
 
         for batch in in_chunks(batches):
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer).encode(batch["text"], end_id)):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer, end_id).encode_each(batch["text"])):
                 total = len(ids) // 4
                 full = total // window * window
                 for start in range(0, full, window):

@@ -28,15 +28,18 @@ def encode(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
     """Code lists that lie on end in ``values``; gives the words and each block's first word."""
     n = len(values)
     sizes, _ = block_sizes(lengths)
-    ends = np.repeat(np.cumsum(sizes), sizes)
-    here = np.arange(n)
-    take, layout = np.ones(n, np.int64), np.full(n, len(COUNTS) - 1)
+    ends, here = np.repeat(np.cumsum(sizes), sizes).astype(np.int32), np.arange(n, dtype=np.int32)
+    take, layout = np.ones(n, np.int32), np.full(n, len(COUNTS) - 1, np.int8)
+    widest = int(values.max()).bit_length() if n else 0
     for k in range(len(COUNTS) - 2, -1, -1):
-        too_wide = np.where(values >> np.uint64(WIDTHS[k]) > 0, here, n)
-        fits = np.minimum(np.minimum.accumulate(too_wide[::-1])[::-1], ends)
-        count = np.minimum(COUNTS[k], ends - here)
-        ok = fits - here >= count
-        take[ok], layout[ok] = count[ok], k
+        count = np.minimum(np.int32(COUNTS[k]), ends - here)
+        if widest > WIDTHS[k]:
+            next_wide = np.where(values >> np.uint64(WIDTHS[k]) > 0, here, np.int32(n))
+            next_wide = np.minimum.accumulate(next_wide[::-1])[::-1]
+            fits = np.flatnonzero(next_wide - here >= count)
+            take[fits], layout[fits] = count[fits], k
+        else:
+            take, layout = count, np.full(n, k, np.int8)
     step, starts, i = take.tolist(), [], 0
     while i < n:
         starts.append(i)

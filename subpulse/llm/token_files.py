@@ -35,9 +35,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, start = TaskContext.get().partitionId(), 0
         for batch in in_chunks(batches):
-            ids = encoder(tokenizer).encode(batch["text"], end_id)
-            sizes = np.array([len(x) // 4 for x in ids], np.int64)
-            words, block_at = simple8b.encode(np.frombuffer(b"".join(ids), "<u4").astype(np.uint64), sizes)
+            ids, sizes = encoder(tokenizer, end_id).encode(batch["text"])
+            words, block_at = simple8b.encode(ids.astype(np.uint64), sizes)
             last_block = np.cumsum(simple8b.block_sizes(sizes)[1])
             word_at = np.append(block_at, len(words))[np.append(0, last_block)]
             raw = words.astype("<u8").tobytes()
@@ -45,7 +44,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             start += int(sizes.sum())
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.full(len(ids), file, np.int32)),
+                    pa.array(np.full(len(sizes), file, np.int32)),
                     pa.array(before),
                     batch["doc_id"].cast(pa.int64()),
                     pa.array(sizes),
@@ -67,7 +66,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = rows.groupBy("file").agg(F.sum("n_tokens").alias("size"))
     # One row per file, so this window over all of them stays small.
     before = F.coalesce(F.sum("size").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return rows.join(sizes.select("file", before.alias("before")), "file").withColumn("start", F.col("before") + F.col("start_in_file"))
+    # The table has one short row per file, which bounds what is broadcast.
+    return rows.join(F.broadcast(sizes.select("file", before.alias("before"))), "file").withColumn("start", F.col("before") + F.col("start_in_file"))
 
 
 def decode_batch(batch: pa.RecordBatch) -> list[np.ndarray]:

@@ -1,21 +1,27 @@
-"""Token ids of whole texts, with each distinct word encoded once per worker.
+"""Token ids of whole texts, with each distinct piece of a word encoded once per worker.
 
 The vocabulary's tokenizer never joins characters across white space, so a text's ids are the ids of
-its words on end. Words repeat, so a worker keeps the ids of the words it has met; when the memo is
-full it starts afresh, which bounds its memory and never changes a result.
+its words on end. In the same way it cuts each word into pieces, by a pattern that its file states,
+and encodes every piece by itself. Words and pieces repeat, so a worker keeps the ids of those it has
+met; when a memo is full it starts afresh, which bounds its memory and never changes a result.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
+from subpulse.llm.texts import find_words, hash_words
+
 TOKENIZER_FILE = "word_bpe_49k.json"
-MEMO_WORDS = 600_000
+MOST_WORDS = 1_500_000
 GROUP = 1000
+# Below this character, lower case is the same for any library and no two characters combine.
+FIRST_SPECIAL = "\u0130"
 
 
 def default_tokenizer() -> str:
@@ -24,38 +30,85 @@ def default_tokenizer() -> str:
 
 
 class WordEncoder:
-    def __init__(self, path: str, memo_words: int = MEMO_WORDS):
+    """Encodes texts and ends each with ``end_id``.
+
+    Words are known by their 64-bit hash: ``hashes`` is sorted, and ``at`` and ``size`` say where in
+    ``pool`` a word's ids lie. The first entry of the pool is the end id.
+    """
+
+    def __init__(self, path: str, end_id: int = 1, most_words: int = MOST_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import regex
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.memo: dict[bytes, bytes] = {}
-        self.memo_words = memo_words
-
-    def _learn(self, words: list[bytes]) -> None:
-        groups = [words[i : i + GROUP] for i in range(0, len(words), GROUP)]
-        texts = [[w.decode("utf-8") for w in g] for g in groups]
-        found = self.tokenizer.encode_batch(texts, is_pretokenized=True, add_special_tokens=False)
-        for group, encoding in zip(groups, found):
+        stated = json.loads(self.tokenizer.to_str())
+        self.cut = regex.compile(stated["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.markers = regex.compile("|".join(regex.escape(x["content"]) for x in stated["added_tokens"]) or "(?!)").search
+        self.end_id, self.most_words = end_id, most_words
+        self._forget()
+
+    def _forget(self) -> None:
+        self.pieces: dict[str, bytes] = {}
+        self.hashes, self.at, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.pool = np.array([self.end_id], np.uint32)
+
+    def _pieces(self, word: str) -> list[str]:
+        if max(word) >= FIRST_SPECIAL or self.markers(word):
+            return [word]
+        return self.cut(word.lower())
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        known, cut = self.pieces, [self._pieces(w) for w in words]
+        new = sorted({p for pieces in cut for p in pieces if p not in known})
+        groups = [new[i : i + GROUP] for i in range(0, len(new), GROUP)]
+        for group, encoding in zip(groups, self.tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)):
             ids = np.array(encoding.ids, "<u4").tobytes()
             counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group))
             ends = (4 * np.cumsum(counts)).tolist()
-            self.memo.update((w, ids[a:b]) for w, a, b in zip(group, [0, *ends], ends))
+            known.update((p, ids[a:b]) for p, a, b in zip(group, [0, *ends], ends))
+        return [b"".join([known[p] for p in pieces]) for pieces in cut]
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Add words that aren't known yet; ``hashes`` are sorted."""
+        ids = self._encode_words(words)
+        sizes = np.array([len(x) // 4 for x in ids], np.int64)
+        place = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, place, hashes)
+        self.at = np.insert(self.at, place, len(self.pool) + np.cumsum(sizes) - sizes)
+        self.size = np.insert(self.size, place, sizes)
+        self.pool = np.append(self.pool, np.frombuffer(b"".join(ids), "<u4"))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts on end, and how many each text has."""
+        if len(self.hashes) > self.most_words or len(self.pieces) > self.most_words:
+            self._forget()
+        words = find_words(texts)
+        distinct, first, which = np.unique(hash_words(words), return_index=True, return_inverse=True)
+        new = self._unknown(distinct)
+        if len(new):
+            data = words.data.tobytes()
+            spans = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist())
+            self._learn(distinct[new], [data[a:b].decode("utf-8") for a, b in spans])
+        place = np.searchsorted(self.hashes, distinct)[which]
+        # Each text's end id follows its last word.
+        at, size = np.insert(self.at[place], words.first[1:], 0), np.insert(self.size[place], words.first[1:], 1)
+        ends = np.cumsum(size)
+        ids = self.pool[np.repeat(at - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
+        return ids, np.diff(ends[words.first[1:] + np.arange(len(texts))], prepend=0)
+
+    def _unknown(self, hashes: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(self.hashes, hashes)
+        return np.flatnonzero(np.append(self.hashes, 0)[place] != hashes)
 
-    def encode(self, texts: pa.Array, end_id: int | None = None) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers, ``end_id`` last."""
-        memo = self.memo
-        if len(memo) > self.memo_words:
-            memo.clear()
-        split = [text.split() for text in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
-        new = {w for words in split for w in words if w not in memo}
-        if new:
-            self._learn(sorted(new))
-        end = b"" if end_id is None else int(end_id).to_bytes(4, "little")
-        return [b"".join(map(memo.__getitem__, words)) + end for words in split]
+    def encode_each(self, texts: pa.Array) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        ids, sizes = self.encode(texts)
+        raw, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
+        return [raw[a:b] for a, b in zip([0, *ends], ends)]
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, end_id: int = 1) -> WordEncoder:
     """The worker's encoder for a vocabulary file; later tasks of the same worker reuse it."""
-    return WordEncoder(path)
+    return WordEncoder(path, end_id)
