@@ -220,7 +220,8 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     first = known.groupBy("set_key").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
     classes = stage(first.select("set_key", F.col("first.doc_id").alias("node"), "first.signature"), "classes")
     pairs = stage(leader_pairs(classes), "leader-pairs")
-    compared_nodes = pairs.select("node").union(pairs.select("leader")).distinct()
+    # These ids grow with the corpus, so they are merged with the texts and never broadcast.
+    compared_nodes = pairs.select("node").union(pairs.select("leader")).distinct().hint("merge")
     texts = stage(docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(compared_nodes, "node", "left_semi"), "compared-texts")
     compared = stage(compare_with_leaders(pairs, texts, width, percent), "compared")
     links = compared.where("linked").select(F.col("node").alias("a"), F.col("leader").alias("b"))
@@ -246,8 +247,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     groups = stage(group_near_duplicates(docs, width, percent), "groups")
     repeated = groups.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.min("kept").alias("kept"))
     special = stage(repeated.where("n > 1 or not kept"), "not-single")
-    single = docs.join(special, "doc_id", "left_anti")
-    return single.unionByName(docs.join(special.where("kept"), "doc_id", "left_semi").distinct()).select(*docs.columns)
+    single = docs.join(special.hint("merge"), "doc_id", "left_anti")
+    kept = stage(special.where("kept").select("doc_id"), "repeated")
+    return single.unionByName(docs.join(kept, "doc_id", "left_semi").distinct()).select(*docs.columns)
 
 
 def grouped_documents(spark: SparkSession, data_dir: str) -> DataFrame:
