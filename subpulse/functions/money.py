@@ -10,12 +10,12 @@ def to_decimal(value: Column, precision: int = 12, scale: int = 2) -> Column:
     """Round a double half away from zero on its shortest decimal text.
 
     Spark casts a double to decimal through its decimal text and rounds
-    half up, so ``1.005`` becomes ``1.01``. NaN and infinities give NULL; a
-    finite value too large for the type still raises, because silently losing
-    money is worse than a failed run.
+    half up, so ``1.005`` becomes ``1.01``. NaN, infinities and values too large
+    for the type give NULL, so one bad row can't stop a run; such revenue shows
+    up among the unconverted rows.
     """
     finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(finite, value.cast(f"decimal({precision},{scale})"))
+    return F.when(finite, value.try_cast(f"decimal({precision},{scale})"))
 
 
 def to_cents(value: Column) -> Column:

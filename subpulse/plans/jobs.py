@@ -18,7 +18,6 @@ checkpoint folder, which cuts the lineage to the files it replaces.
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -30,30 +29,12 @@ from subpulse.functions.dates import DateWindow, in_window, parse_day
 from subpulse.operators import acquisition, cleaning, engagement, revenue, subscriptions
 from subpulse.sources import schemas
 from subpulse.sources.readers import path_exists, read_or_empty, read_previous, read_table
-from subpulse.functions.dedup import keep_greatest
-from subpulse.sources.storage import replace_partitions, replace_window, require_unique, upsert, write_table
-
-
-def shared_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names as its checkpoint directory.
-
-    A cluster session must name one (``spark.checkpoint.dir``). A local-mode
-    session runs on one machine, where a fresh temporary folder is shared by
-    every task, so one is created for it when it names none.
-    """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="subpulse-local-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("the session names no checkpoint directory (spark.checkpoint.dir)")
+from subpulse.sources.storage import replace_partitions, replace_state, replace_window, require_unique, shared_folder, stage, upsert, write_table
 
 
 def fresh_warehouse(spark: SparkSession, label: str = "warehouse") -> "Warehouse":
     """A new, empty warehouse folder under the shared checkpoint directory."""
-    return Warehouse(f"{shared_root(spark).rstrip('/')}/subpulse-{label}-{uuid.uuid4().hex[:12]}")
+    return Warehouse(f"{shared_folder(spark)}/subpulse-{label}-{uuid.uuid4().hex[:12]}")
 
 
 @dataclass(frozen=True)
@@ -89,10 +70,6 @@ class Warehouse:
     def ltv(self) -> str:
         return self.path("gold/ltv_per_user")
 
-    @property
-    def ltv_latest(self) -> str:
-        return self.path("gold/ltv_latest_per_user")
-
     @property
     def ledger(self) -> str:
         return self.path("gold/mrr_daily")
@@ -110,28 +87,15 @@ class Warehouse:
         return self.path("gold/cac_by_channel")
 
 
-def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
-    return read_previous(spark, path, schema)
-
-
-def _materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage before overwriting a table the plan reads.
-
-    The rows are written once as Parquet to a fresh folder under the shared
-    checkpoint directory and read back: one computation, columnar storage,
-    and nothing that a lost executor could take with it.
-    """
-    spark = df.sparkSession
-    path = f"{shared_root(spark).rstrip('/')}/subpulse-stage-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 # --- silver ---------------------------------------------------------------
 
 def refresh_events(spark: SparkSession, raw_events: DataFrame, wh: Warehouse, window: DateWindow) -> None:
-    """Clean the window's raw events and replace the window's silver partitions."""
-    replace_window(cleaning.clean_events(raw_events, window), wh.events, "event_date", window)
+    """Clean the window's raw events and replace the window's silver partitions.
+
+    One event can be written with dates a day apart, depending on its offset. So
+    one more day on each side is cleaned, and only one of such rows is kept.
+    """
+    replace_window(cleaning.clean_events(raw_events, window.shift(1, 1)), wh.events, "event_date", window)
 
 
 def stored_events(spark: SparkSession, wh: Warehouse, window: DateWindow | None = None, merge_schema: bool = False) -> DataFrame:
@@ -179,8 +143,8 @@ def refresh_activity(spark: SparkSession, wh: Warehouse, window: DateWindow) ->
     the number of users.
     """
     events = stored_events(spark, wh, window)
-    previous = _stored(spark, wh.first_seen, schemas.FIRST_SEEN)
-    first = _materialise(engagement.first_seen(events, window, previous))
+    previous = read_previous(spark, wh.first_seen, schemas.FIRST_SEEN)
+    first = stage(engagement.first_seen(events, window, previous), "job")
     moved = (
         previous.join(first.withColumnRenamed("first_event_date", "new_date"), "user_id")
         .where(F.col("new_date") < F.col("first_event_date"))
@@ -192,7 +156,7 @@ def refresh_activity(spark: SparkSession, wh: Warehouse, window: DateWindow) ->
             r.event_date
             for r in read_table(spark, wh.dau).join(moved, "user_id", "left_semi").select("event_date").distinct().collect()
         ]
-    write_table(first, wh.first_seen)
+    replace_state(first, wh.first_seen, "user_id")
     dates = sorted(set(window.days()) | set(stale_dates))
     source = stored_events(spark, wh).where(F.col("event_date").isin(dates))
     dau = engagement.daily_active_users(source, read_table(spark, wh.first_seen))
@@ -201,8 +165,8 @@ def refresh_activity(spark: SparkSession, wh: Warehouse, window: DateWindow) ->
 
 def refresh_first_seen(spark: SparkSession, events: DataFrame, wh: Warehouse, window: DateWindow) -> None:
     """Fold one window of events into the stored first-seen table (minimum date per user)."""
-    previous = _stored(spark, wh.first_seen, schemas.FIRST_SEEN)
-    write_table(_materialise(engagement.first_seen(events, window, previous)), wh.first_seen)
+    previous = read_previous(spark, wh.first_seen, schemas.FIRST_SEEN)
+    replace_state(engagement.first_seen(events, window, previous), wh.first_seen, "user_id")
 
 
 # --- retention ------------------------------------------------------------
@@ -259,48 +223,34 @@ def run_ltv(
 ) -> DataFrame:
     """One LTV run: opening balances, then a merge by (user_id, event_date).
 
-    Opening balances come from a compact side table holding each user's latest
-    stored row, so a daily run reads one row per user instead of the whole
-    history (users x days). Only when that table is missing, or the run
-    revisits days before some user's latest row, does the run fall back to
-    the latest stored row before the window from the full table. With
-    ``full_refresh`` the stored state is ignored and both tables are replaced.
+    Every known user has a row on each stored day, so opening balances are read
+    from one partition: the latest stored day before the window. With
+    ``full_refresh`` the stored state is ignored and the table is replaced.
     Returns the rows the run produced.
     """
     if full_refresh:
-        incoming = _materialise(acquisition.ltv_per_user(amounts, channels, window))
+        incoming = stage(acquisition.ltv_per_user(amounts, channels, window), "job")
         write_table(incoming, wh.ltv, partition_by="event_date")
-        write_table(_latest_rows(incoming), wh.ltv_latest)
         return incoming
-    incoming = _materialise(acquisition.ltv_per_user(amounts, channels, window, _opening_source(spark, wh, window)))
+    incoming = stage(acquisition.ltv_per_user(amounts, channels, window, _opening_source(spark, wh, window)), "job")
     merge_ltv(spark, incoming, wh)
     return incoming
 
 
-def _latest_rows(ltv: DataFrame) -> DataFrame:
-    """Each user's row with the largest event_date, in the LTV table's columns."""
-    latest = ltv.groupBy("user_id").agg(
-        F.max_by(F.struct("channel", "ltv"), F.col("event_date")).alias("v"), F.max("event_date").alias("event_date")
-    )
-    return latest.select("user_id", F.col("v.channel").alias("channel"), "event_date", F.col("v.ltv").alias("ltv"))
-
-
 def _opening_source(spark: SparkSession, wh: Warehouse, window: DateWindow) -> DataFrame:
-    """Rows from which the run's opening balances are taken (latest row per user before the window)."""
-    stored = _stored(spark, wh.ltv, schemas.LTV)
-    if not path_exists(spark, wh.ltv_latest):
-        return stored
-    latest = read_or_empty(spark, wh.ltv_latest, schemas.LTV)
-    revisits = latest.where(F.col("event_date") >= F.lit(window.start)).limit(1).count() > 0
-    return stored if revisits else latest
+    """The stored rows of the latest day before the window; normally that is the day before."""
+    stored = read_previous(spark, wh.ltv, schemas.LTV)
+    day = window.start - dt.timedelta(days=1)
+    if not path_exists(spark, f"{wh.ltv}/event_date={day}"):
+        day = stored.where(F.col("event_date") < F.lit(window.start)).agg(F.max("event_date")).first()[0]
+    return stored.where(F.col("event_date") == F.lit(day).cast("date"))
 
 
 def merge_ltv(spark: SparkSession, incoming: DataFrame, wh: Warehouse) -> None:
     """Merge LTV rows into the stored table by (user_id, event_date).
 
-    Incoming rows that repeat a key are rejected. Only the date partitions
-    that incoming rows touch are rewritten, and the per-user latest-row table
-    is updated to match.
+    Incoming rows that repeat a key are rejected. Only the date partitions that
+    incoming rows touch are rewritten.
     """
     keys = ["user_id", "event_date"]
     per_day = incoming.groupBy("event_date").agg(
@@ -308,21 +258,15 @@ def merge_ltv(spark: SparkSession, incoming: DataFrame, wh: Warehouse) -> None:
     ).collect()
     if any(r.n_rows != r.n_users for r in per_day):
         require_unique(incoming, keys)
-    previous = _stored(spark, wh.ltv, schemas.LTV)
-    keep_latest = path_exists(spark, wh.ltv_latest) or not previous.take(1)
+    previous = read_previous(spark, wh.ltv, schemas.LTV)
     dates = [r.event_date for r in per_day]
     touched = previous.where(F.col("event_date").isin(dates))
-    merged = _materialise(upsert(touched, incoming, keys).select(*schemas.LTV.fieldNames()))
+    merged = stage(upsert(touched, incoming, keys).select(*schemas.LTV.fieldNames()), "job")
     replace_partitions(merged, wh.ltv, "event_date")
-    if keep_latest:
-        old = read_or_empty(spark, wh.ltv_latest, schemas.LTV).withColumn("rank", F.lit(0))
-        new = _latest_rows(incoming).withColumn("rank", F.lit(1))
-        latest = keep_greatest(old.unionByName(new), ["user_id"], ["event_date", "rank"]).drop("rank")
-        write_table(_materialise(latest), wh.ltv_latest)
 
 
 def stored_ltv(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return _stored(spark, wh.ltv, schemas.LTV)
+    return read_previous(spark, wh.ltv, schemas.LTV)
 
 
 # --- subscriptions --------------------------------------------------------

@@ -9,7 +9,6 @@ columns and pushes filters down to the Parquet scans through the whole chain.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from subpulse.functions.dates import DateWindow, parse_day
 from subpulse.operators import acquisition, cleaning, engagement, revenue, subscriptions
 from subpulse.sources.readers import read_raw
+from subpulse.sources.storage import stage
 
 # The reporting span of the sample feeds: every event day with room for
 # late and offset rows on both sides, and the MRR calendar of the quarter.
@@ -83,11 +83,7 @@ class Layers:
         clean = cleaning.clean_events(self.raw_events, self.window)
         if not self.share_events:
             return clean
-        from subpulse.plans.jobs import shared_root
-
-        path = f"{shared_root(self.spark).rstrip('/')}/subpulse-silver-{uuid.uuid4().hex[:12]}"
-        clean.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return stage(clean, "silver-events")
 
     @cached_property
     def subscriptions(self) -> DataFrame:

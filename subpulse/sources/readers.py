@@ -88,24 +88,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, merge_schema: bool = False) -> DataFrame:
-    """A stored table as written, or a typed empty table when nothing is stored yet."""
+    """A stored table as written, or a typed empty table when nothing is stored yet.
+
+    Nothing is stored if the folder does not exist, or holds no data because the
+    first run stopped before its commit. Any other failure to read is raised: a
+    table that can't be read must not pass for a new one.
+    """
     if path_exists(spark, path):
         try:
             return read_table(spark, path, merge_schema)
-        except AnalysisException:
-            pass
+        except AnalysisException as e:
+            if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
     return spark.createDataFrame([], schema)
 
 
 def read_previous(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A job's own earlier output, or a typed empty table on the first run.
-
-    A folder that holds no committed data yet (a first run that stopped
-    before its commit) also counts as a first run.
-    """
-    if path_exists(spark, path):
-        try:
-            return _conform(read_table(spark, path), schema)
-        except AnalysisException:
-            pass
-    return spark.createDataFrame([], schema)
+    """A job's own earlier output with the columns of ``schema``, empty on the first run."""
+    return _conform(read_or_empty(spark, path, schema), schema)

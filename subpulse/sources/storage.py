@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subpulse.functions.dates import DateWindow
+from subpulse.sources.readers import path_exists
+
+STATE_BUCKETS = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,11 +60,11 @@ def as_view(df: DataFrame, name: str) -> DataFrame:
 def replace_partitions(df: DataFrame, path: str, partition_by: str, fmt: str = "parquet") -> None:
     """Replace exactly the partitions present in ``df``; all other partitions stay.
 
-    Rows are clustered by the partition column inside each task before the
-    write so each task writes one file per partition value it holds.
+    Rows of one partition are brought together before the write, so small
+    partitions get one file each; Spark splits large ones over several tasks.
     """
     (
-        df.sortWithinPartitions(partition_by)
+        df.hint("rebalance", partition_by)
         .write.mode("overwrite")
         .format(fmt)
         .option("partitionOverwriteMode", "dynamic")
@@ -75,11 +78,30 @@ def replace_window(df: DataFrame, path: str, partition_by: str, window: DateWind
 
     Rows outside the window are dropped before the write, so a job that read
     extra days for context (offsets across midnight, retention horizons) never
-    overwrites a neighbouring day with a partial result.
+    overwrites a neighbouring day with a partial result. A stored day of the
+    window for which no rows are left is overwritten with an empty partition.
     """
-    if window is not None:
-        df = df.where(window.contains(F.col(partition_by)))
+    if window is None:
+        replace_partitions(df, path, partition_by)
+        return
+    df = df.where(window.contains(F.col(partition_by)))
+    spark, folders = df.sparkSession, [f"{path}/{partition_by}={day}" for day in window.days()]
+    stored = {f: set(spark.read.parquet(f).inputFiles()) for f in folders if path_exists(spark, f)}
+    none = df.drop(partition_by).limit(0)
     replace_partitions(df, path, partition_by)
+    for folder, files in stored.items():
+        # Only a day without new rows still has its old files.
+        if files and files <= set(spark.read.parquet(folder).inputFiles()):
+            write_table(none, folder)
+
+
+def replace_state(df: DataFrame, path: str, key: str) -> None:
+    """Replace a table that later runs build on, in partitions by a hash of its key.
+
+    The new files are swapped in when the write commits, so a write that stops
+    leaves the old rows in place. ``df`` may read the table that it replaces.
+    """
+    replace_partitions(df.withColumn("bucket", F.pmod(F.hash(key), F.lit(STATE_BUCKETS))), path, "bucket")
 
 
 def append_new_columns(df: DataFrame, path: str, partition_by: str) -> None:
