@@ -166,7 +166,7 @@ def with_features(docs: DataFrame) -> DataFrame:
 
 def train(docs: DataFrame, labels: DataFrame) -> AdditiveModel:
     """Fit on the documents that ``labels`` (doc_id, label; a bounded number) names."""
-    table = with_features(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(labels, "doc_id")).toArrow()
+    table = with_features(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(labels), "doc_id")).toArrow()
     rows = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     labels = table["label"].to_numpy()
     order = np.lexsort((*rows.T, labels))

@@ -215,7 +215,7 @@ class ToxicWords:
 def train(docs: DataFrame, labels: DataFrame) -> ToxicWords:
     """Count the character model over all documents and learn toxic words from the labelled ones."""
     model = character_model(character_counts(docs))
-    labelled = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(labels, "doc_id")
+    labelled = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(labels), "doc_id")
     sizes = labels.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
     contexts = word_contexts(labelled, model).groupBy("word", "before").agg(F.max("label").alias("toxic"), F.min("label").alias("all_toxic"))
     counts = contexts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("all_toxic")).alias("other"))
