@@ -34,7 +34,7 @@ from subpulse.llm.texts import documents, find_words, hash_words, in_chunks, low
 
 TRAINING_ROWS = 8_000
 MIN_CONTEXTS = 4
-MIN_SHARE = 0.8
+MIN_SHARE = 0.9
 MAX_DISGUISED = 40
 
 # Letters that a character may stand for besides itself.
