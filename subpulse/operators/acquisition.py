@@ -40,7 +40,11 @@ def cac_by_channel(spend: DataFrame, events: DataFrame, dau: DataFrame, window:
     are NULL. Channels are compared exactly, so signups on channels without
     spend do not appear (see ``channels_without_spend``).
     """
-    counts = new_user_counts(events, dau, window)
+    return cost_per_new_user(spend, new_user_counts(events, dau, window), window)
+
+
+def cost_per_new_user(spend: DataFrame, counts: DataFrame, window: DateWindow | None = None) -> DataFrame:
+    """The CAC rows of ``spend``, given the new users per (event_date, channel)."""
     rows = spend.where(in_window(F.col("spend_date"), window)).select(
         F.col("spend_date").alias("event_date"),
         "channel",

@@ -19,6 +19,7 @@ from subpulse.functions.parsing import parse_date, parse_number, parse_timestamp
 OPEN_END = dt.date(9999, 12, 31)
 
 EVENT_KEY = ["event_id", "user_id", "event_type", "o_ts"]
+EVENT_ORDER = ["event_date", "refers_to_event_id", "channel", "page", "schema_version", "amount", "currency", "tax"]
 SUBSCRIPTION_KEY = ["subscription_id", "user_id", "status", "created_at"]
 SPEND_KEY = ["spend_date", "channel"]
 
@@ -78,8 +79,7 @@ def clean_events(raw: DataFrame, window: DateWindow | None = None) -> DataFrame:
         & F.col("user_id").isNotNull()
         & F.col("o_ts").isNotNull()
     )
-    order = ["event_date", "refers_to_event_id", "channel", "page", "schema_version", "amount", "currency", "tax"]
-    return keep_greatest(typed, EVENT_KEY, order).select(*typed.columns)
+    return keep_greatest(typed, EVENT_KEY, EVENT_ORDER).select(*typed.columns)
 
 
 def typed_subscriptions(raw: DataFrame, keep_raw_end: bool = False) -> DataFrame:

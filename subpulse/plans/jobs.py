@@ -50,6 +50,14 @@ class Warehouse:
     def events(self) -> str:
         return self.path("silver/events")
 
+    @property
+    def arrived(self) -> str:
+        return self.path("silver/arrived_events")
+
+    @property
+    def first_dates(self) -> str:
+        return self.path("intermediate/first_date_changes")
+
     @property
     def amounts(self) -> str:
         return self.path("intermediate/amounts_to_euros")

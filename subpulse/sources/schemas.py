@@ -77,6 +77,11 @@ CLEAN_EVENTS = T.StructType(
     ]
 )
 
+# Cleaned events stored by the day they arrived, signups apart from the rest.
+ARRIVED_EVENTS = T.StructType(
+    [*CLEAN_EVENTS.fields, T.StructField("arrival_day", T.DateType()), T.StructField("is_signup", T.BooleanType())]
+)
+
 FIRST_SEEN = T.StructType(
     [T.StructField("user_id", _S), T.StructField("first_event_date", T.DateType())]
 )
