@@ -330,7 +330,7 @@ def full_build(
     first = engagement.first_seen(events, window)
     write_table(first, wh.first_seen)
     first = read_table(spark, wh.first_seen)
-    channels = engagement.signup_channels(events)
+    channels = engagement.signup_channels(cleaning.clean_events(raw["app_events"]))
 
     dau = engagement.daily_active_users(events, first, window)
     replace_window(dau, wh.dau, "event_date", window)

@@ -9,6 +9,7 @@ columns and pushes filters down to the Parquet scans through the whole chain.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,15 @@ REPORT_WINDOW = DateWindow("2025-12-25", 120)
 REPORT_CALENDAR = (dt.date(2026, 1, 1), dt.date(2026, 3, 31))
 
 
+@dataclass(frozen=True)
+class Period:
+    """The days a report covers: its window of events, versions and spend, and the first and last
+    day of the calendar that recurring revenue and forecasts use."""
+
+    window: DateWindow = REPORT_WINDOW
+    calendar: tuple[dt.date | str, dt.date | str] = REPORT_CALENDAR
+
+
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Session settings the jobs rely on: UTC clock and adaptive execution."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -108,7 +118,9 @@ class Layers:
 
     @cached_property
     def channels(self) -> DataFrame:
-        return engagement.signup_channels(self.events)
+        """Channels of all signups, also those before the window. The event type is part of the
+        deduplication key, so only signups are read and shuffled."""
+        return engagement.signup_channels(cleaning.clean_events(self.raw_events))
 
     @cached_property
     def ledger(self) -> DataFrame:
