@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subpulse.llm.texts import WHITE_SPACE, Words, documents, find_words, hash_words, in_chunks, lower_ascii, mix
+from subpulse.llm.texts import WHITE_SPACE, Words, documents, find_words, hash_words, in_chunks, lower_ascii, map_texts, mix
 
 # Phrases of page furniture rather than of a text's own sentences.
 BOILERPLATE = (
@@ -160,7 +160,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         for batch in in_chunks(batches):
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], **{k: pa.array(v) for k, v in judge(batch["text"]).items()}})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, VERDICT)
+    return map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run, VERDICT)
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:

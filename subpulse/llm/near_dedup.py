@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subpulse.llm.texts import documents, find_words, hash_words, in_chunks, mix
+from subpulse.llm.texts import documents, find_words, hash_words, in_chunks, map_texts, mix
 from subpulse.sources.storage import stage
 
 BANDS, ROWS = 50, 7
@@ -87,7 +87,7 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
             columns |= {"set_key": pa.array(keys, pa.binary()), "signature": pa.array([row.tobytes() for row in signatures(sets)], pa.binary())}
             yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, n_shingles long, set_key binary, signature binary")
+    return map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run, "doc_id long, n_shingles long, set_key binary, signature binary")
 
 
 def leader_pairs(classes: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def compare_with_leaders(pairs: DataFrame, texts: DataFrame, width: int, percent
 
     leader_texts = texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text"))
     both = pairs.join(texts, "node").join(leader_texts, "leader").select("node", "leader", "text", "leader_text")
-    return both.mapInArrow(run, "node long, leader long, linked boolean")
+    return map_texts(both, run, "node long, leader long, linked boolean")
 
 
 def links_around_leaders(compared: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -160,7 +160,7 @@ def links_around_leaders(compared: DataFrame, texts: DataFrame, width: int, perc
                         found += [(node, x) for x in similar.tolist() if forest.join(int(node), x)]
                 yield pa.RecordBatch.from_pydict({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
 
-    return pairs.mapInArrow(run, "a long, b long")
+    return map_texts(pairs, run, "a long, b long")
 
 
 class Forest:

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subpulse.llm.texts import documents, in_chunks
+from subpulse.llm.texts import documents, in_chunks, map_texts
 from subpulse.llm.token_ids import default_tokenizer, encoder
 
 GROUP_TOKENS = 1 << 22
@@ -129,7 +129,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns[:n], kinds)], names=names[:n])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(pack, PIECE + ", ids binary" * with_ids)
+    return map_texts(rows, pack, PIECE + ", ids binary" * with_ids)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

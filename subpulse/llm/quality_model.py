@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from subpulse.llm.labels import in_fold, training_labels
 from subpulse.llm.line_rules import CAPITALS, NOT_NEWLINE, SMALL, SYMBOLS, Sums, byte_table, repeated_words, seen_before, sentence_ends
-from subpulse.llm.texts import documents, find_words, hash_words, in_chunks
+from subpulse.llm.texts import documents, find_words, hash_words, in_chunks, map_texts
 
 TRAINING_ROWS = 20_000
 DIGITS = byte_table(b"0123456789")
@@ -161,7 +161,7 @@ def with_features(docs: DataFrame) -> DataFrame:
             rows = features(batch["text"])
             yield pa.RecordBatch.from_pydict({"label": batch["label"], "features": pa.array(list(rows), pa.list_(pa.float64()))})
 
-    return docs.select("label", "text").mapInArrow(run, "label int, features array<double>")
+    return map_texts(docs.select("label", "text"), run, "label int, features array<double>")
 
 
 def train(docs: DataFrame, labels: DataFrame) -> AdditiveModel:
@@ -180,7 +180,7 @@ def score_documents(docs: DataFrame, model: AdditiveModel) -> DataFrame:
         for batch in in_chunks(batches):
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "score": pa.array(model.score(features(batch["text"])))})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")
+    return map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run, "doc_id long, score double")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subpulse.llm import simple8b
-from subpulse.llm.texts import documents, in_chunks
+from subpulse.llm.texts import documents, in_chunks, map_texts
 from subpulse.llm.token_ids import default_tokenizer, encoder
 from subpulse.sources.storage import shared_folder
 
@@ -57,7 +57,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("row", F.monotonically_increasing_id())
     keys = ["doc_id", F.xxhash64("text"), "row"]
     in_order = ordered.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
-    in_order.mapInArrow(encode, FILE_ROW).write.option("compression", "zstd").parquet(path)
+    map_texts(in_order, encode, FILE_ROW).write.option("compression", "zstd").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -91,4 +91,4 @@ def token_file_digest(spark: SparkSession, data_dir: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["start"], batch["n_tokens"], pa.array(crc, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     rows = read_token_files(spark, path).select("doc_id", "start", "n_tokens", "words", "block_at")
-    return rows.mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return map_texts(rows, digest, "doc_id long, start long, n_tokens long, ids_crc32 long")

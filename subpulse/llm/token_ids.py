@@ -18,7 +18,7 @@ import pyarrow as pa
 from subpulse.llm.texts import find_words, hash_words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-MOST_WORDS = 1_500_000
+MOST_WORDS = 600_000
 GROUP = 1000
 # Below this character, lower case is the same for any library and no two characters combine.
 FIRST_SPECIAL = "\u0130"

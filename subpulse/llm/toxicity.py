@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from subpulse.llm.labels import in_fold, training_labels
 from subpulse.llm.line_rules import Sums, byte_table
-from subpulse.llm.texts import documents, find_words, hash_words, in_chunks, lower_ascii
+from subpulse.llm.texts import documents, find_words, hash_words, in_chunks, lower_ascii, map_texts
 
 TRAINING_ROWS = 8_000
 MIN_CONTEXTS = 4
@@ -64,7 +64,7 @@ def character_counts(docs: DataFrame) -> np.ndarray:
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"code": pa.array(found, pa.int64()), "n": pa.array(total[found], pa.int64())})
 
-    counts = docs.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    counts = map_texts(docs.select("text"), run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(CLASSES**3)
     total[counts["code"].to_numpy()] = counts["n"].to_numpy()
     return total
@@ -167,7 +167,7 @@ def word_contexts(docs: DataFrame, model: np.ndarray) -> DataFrame:
             label, word, before = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_pydict({"label": pa.array(label, pa.int32()), "word": pa.array(word, pa.binary()), "before": pa.array(before, pa.binary())})
 
-    return docs.select("label", "text").mapInArrow(run, "label int, word binary, before binary")
+    return map_texts(docs.select("label", "text"), run, "label int, word binary, before binary")
 
 
 def squeezed(word: str) -> str:
@@ -234,7 +234,7 @@ def score_documents(docs: DataFrame, words: ToxicWords) -> DataFrame:
         for batch in in_chunks(batches):
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "score": pa.array(words.score(batch["text"], decoder))})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")
+    return map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run, "doc_id long, score double")
 
 
 def drop_toxic(docs: DataFrame, words: ToxicWords, least: float = 0.3) -> DataFrame:
@@ -245,7 +245,7 @@ def drop_toxic(docs: DataFrame, words: ToxicWords, least: float = 0.3) -> DataFr
         for batch in in_chunks(batches):
             yield batch.filter(pa.array(words.score(batch["text"], decoder) < least))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_texts(docs, run, docs.schema)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
