@@ -9,11 +9,19 @@ Replaced are e-mail addresses (the part before the @), telephone numbers, paymen
 pass the Luhn check, dates that exist (1900 to 2099), IPv4 addresses with octets up to 255, and
 social security numbers in assigned ranges. Numbers that fail their check stay as they are.
 
+Other numbers may stand right beside a card number, such as an expiry date. So card numbers are first
+looked for in their usual groups (unbroken, 4-4-4-4, 4-6-5) at every place where a number starts. In
+what is left, a run of digits in other groups is tried whole, then without what precedes or follows.
+Telephone numbers end after the digits that their country gives them. Where a country's numbers vary
+in length, digits that follow after a space are taken for a part of the number.
+
 A null text stays null. Rows are treated alone and whole. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +31,34 @@ ROUNDS = 6
 # 200 years have 73,049 days, which is 17 times 4297: the two halves of a date's number.
 FIRST_DAY, DAY_HALVES = "1900-01-01", (17, 4297)
 
+# Country codes by the number of digits that follow them, where it is always the same.
+NATIONAL_DIGITS = {10: "1|7|44|52|91", 9: "31|33|34|41|48|61|351", 8: "45|47"}
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "address": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
     "date": r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])",
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "phone": r"(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})|(?<![0-9])\([0-9]{3}\))(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])|(?<![0-9-])[0-9]{3}-[0-9]{3}-[0-9]{4}(?![0-9-])",
-    "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
+    "phone": "|".join(
+        [
+            *[rf"\+(?:{codes})(?:[ .()-]{{0,2}}[0-9]){{{n}}}(?![0-9])" for n, codes in NATIONAL_DIGITS.items()],
+            r"(?<![0-9])\([0-9]{3}\)(?:[ .-]?[0-9]){7}(?![0-9])",
+            r"(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})|(?<![0-9])\([0-9]{3}\))(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])",
+            r"(?<![0-9-])[0-9]{3}-[0-9]{3}-[0-9]{4}(?![0-9-])",
+        ]
+    ),
 }
-ANY = "|".join(PATTERNS.values())
+WITHOUT_CARDS = "|".join(PATTERNS.values())
+PATTERNS["card"] = r"[0-9](?:[ -]?[0-9]){12,18}"
+
+# Each finds a number in its first group without consuming it, so numbers that overlap are all found.
+USUAL_CARD = r"(?<![0-9])(?=([0-9]{13,19}(?![0-9])|[0-9]{4}(?:[ -][0-9]{4}){3}(?![0-9])|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}(?![0-9])))[0-9]"
+# Parts of a run must start like a bank card, or many plain lists of numbers would hold one by chance.
+OTHER_CARDS = [
+    r"(?<![0-9])(?<![0-9][ -])(?=([0-9](?:[ -]?[0-9]){12,18})(?![ -]?[0-9]))[0-9]",
+    r"(?<![0-9])(?=([2-6](?:[ -]?[0-9]){12,18})(?![ -]?[0-9]))[0-9]",
+    *[rf"(?<![0-9])(?<![0-9][ -])(?=([2-6](?:[ -]?[0-9]){{{n}}})(?![0-9]))[0-9]" for n in range(18, 11, -1)],
+]
 
 
 def feistel(left: Column, right: Column, sizes: tuple[int, int], key: str) -> Column:
@@ -140,17 +167,36 @@ def pseudonym(found: Column, key: str) -> Column:
     )
 
 
+def with_cards(cards: Column) -> Column:
+    """The pattern of all personal data in a text that holds the card numbers ``cards``."""
+    return F.when(F.size(cards) > 0, F.concat(F.lit(f"{WITHOUT_CARDS}|(?<![0-9])(?:"), F.array_join(cards, "|"), F.lit(")(?![0-9])"))).otherwise(WITHOUT_CARDS)
+
+
+def valid_cards(text: Column, patterns: Sequence[str]) -> Column:
+    """Card numbers as written in ``text``, found by any of ``patterns``."""
+    found = F.flatten(F.array(*[F.regexp_extract_all(text, F.lit(p), F.lit(1)) for p in patterns]))
+    return F.filter(F.array_distinct(found), lambda v: valid("card", v))
+
+
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal data in ``text`` and add ``n_replaced``, the number of values replaced."""
-    has_any = F.col("text").rlike(ANY)
-    values = F.transform(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)), lambda v: F.struct(v.alias("value"), kind_of(v).alias("kind")))
-    found = docs.withColumn("_found", F.when(has_any, values))
-    pieces = F.zip_with(F.split("text", ANY, -1), "_found", lambda gap, v: F.concat(gap, F.coalesce(pseudonym(v, key), F.lit(""))))
+    text, none = F.col("text"), F.array().cast("array<string>")
+    long_run = text.rlike(r"[0-9](?:[ -]?[0-9]){12}")
+    usual = docs.withColumn("_cards", F.when(long_run, valid_cards(text, [USUAL_CARD])).otherwise(none))
+    rest = usual.withColumn("_rest", F.when(long_run, F.regexp_replace(text, with_cards(F.col("_cards")), F.lit("x"))))
+    other = F.when(F.col("_rest").rlike(PATTERNS["card"]), valid_cards(F.col("_rest"), OTHER_CARDS)).otherwise(none)
+    cards = rest.withColumn("_cards", F.concat("_cards", other)).drop("_rest")
+
+    has_any = (F.size("_cards") > 0) | text.rlike(WITHOUT_CARDS)
+    pattern = with_cards(F.col("_cards"))
+    values = F.transform(F.regexp_extract_all("text", pattern, F.lit(0)), lambda v: F.struct(v.alias("value"), kind_of(v).alias("kind")))
+    found = cards.withColumn("_found", F.when(has_any, values))
+    pieces = F.zip_with(F.split("text", pattern, -1), "_found", lambda gap, v: F.concat(gap, F.coalesce(pseudonym(v, key), F.lit(""))))
     changed = F.filter("_found", lambda v: v["kind"].isNotNull())
     return (
         found.withColumn("n_replaced", F.when(has_any, F.size(changed)).otherwise(0).cast("long"))
         .withColumn("text", F.when(F.col("n_replaced") > 0, F.array_join(pieces, "")).otherwise(F.col("text")))
-        .drop("_found")
+        .drop("_found", "_cards")
     )
 
 

@@ -56,3 +56,16 @@ def test_separators_make_no_difference(spark):
     docs = spark.createDataFrame([(1, "4111-1111-1111-1111"), (2, "4111111111111111 x")], "doc_id long, text string")
     a, b = [r.text for r in pseudonymise(docs, "k").orderBy("doc_id").collect()]
     assert b == f"{a.replace('-', '')} x" and luhn(a)
+
+
+def test_numbers_beside_a_value_change_nothing(spark):
+    values = ["4111 1111 1111 1111", "4111111111111111", "3782 822463 10005", "41 11 11 11 11 11 11 11", "+1 (743) 555-3824", "(743) 555-3824", "+33 1 23 45 67 89"]
+    around = [("", ""), ("", " 12/27"), ("", " 123"), ("", " 12 times"), ("20 ", ""), ("2027 ", " 2027"), ("", " 2027-01-10"), ("7 ", " and 5")]
+    rows = [(i, k, a + v + b) for i, v in enumerate(values) for k, (a, b) in enumerate(around)]
+    got = {(r.i, r.k): r.text for r in pseudonymise(spark.createDataFrame(rows, "i int, k int, text string"), "k").collect()}
+    for i, value in enumerate(values):
+        assert got[i, 0] != value
+        for k, (before, after) in enumerate(around):
+            if (i, k) != (3, 5):  # In pairs, with numbers on both sides, nothing tells where the card number starts.
+                assert got[i, k].startswith(before + got[i, 0]), (value, around[k], got[i, k])
+                assert after.endswith("-10") or got[i, k] == before + got[i, 0] + after
