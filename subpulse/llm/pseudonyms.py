@@ -12,6 +12,8 @@ social security numbers in assigned ranges. Numbers that fail their check stay a
 Other numbers may stand right beside a card number, such as an expiry date. So card numbers are first
 looked for in their usual groups (unbroken, 4-4-4-4, 4-6-5) at every place where a number starts. In
 what is left, a run of digits in other groups is tried whole, then without what precedes or follows.
+Dates are read as 1984-02-29, 29.02.1984 or 29/02/1984, and as 02/29/1984 where no other reading exists.
+Equal dates get equal pseudonyms, each written in its own way.
 Telephone numbers end after the digits that their country gives them. Where a country's numbers vary
 in length, digits that follow after a space are taken for a part of the number.
 
@@ -37,7 +39,7 @@ NATIONAL_DIGITS = {10: "1|7|44|52|91", 9: "31|33|34|41|48|61|351", 8: "45|47"}
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "address": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
-    "date": r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])",
+    "date": r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])|(?<![0-9.])[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}(?![0-9]|\.[0-9])|(?<![0-9/])[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}(?![0-9/])",
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "phone": "|".join(
         [
@@ -120,10 +122,27 @@ def new_card(value: Column, key: str) -> Column:
     return written_like(value, F.concat(moved, check_digit(moved)))
 
 
+def month_first(value: Column) -> Column:
+    return value.rlike("^[0-9]+/(1[3-9]|[23][0-9])/")
+
+
+def read_date(value: Column) -> Column:
+    parts = F.split(value, "[./]")
+    day, month = [F.lpad(parts[i], 2, "0") for i in (0, 1)]
+    written = F.when(value.contains("-"), value).when(month_first(value), F.concat_ws("-", parts[2], day, month)).otherwise(F.concat_ws("-", parts[2], month, day))
+    return F.try_to_date(written, "yyyy-MM-dd")
+
+
 def new_date(value: Column, key: str) -> Column:
-    day = F.date_diff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
+    day = F.date_diff(read_date(value), F.lit(FIRST_DAY).cast("date"))
     moved = feistel(F.floor(day / DAY_HALVES[1]), day % DAY_HALVES[1], DAY_HALVES, key)
-    return F.date_add(F.lit(FIRST_DAY).cast("date"), (moved["left"] * DAY_HALVES[1] + moved["right"]).cast("int")).cast("string")
+    new = F.date_add(F.lit(FIRST_DAY).cast("date"), (moved["left"] * DAY_HALVES[1] + moved["right"]).cast("int"))
+    return (
+        F.when(value.contains("-"), new.cast("string"))
+        .when(value.contains("."), F.date_format(new, "dd.MM.yyyy"))
+        .when(month_first(value), F.date_format(new, "MM/dd/yyyy"))
+        .otherwise(F.date_format(new, "dd/MM/yyyy"))
+    )
 
 
 def new_address(value: Column, key: str) -> Column:
@@ -139,7 +158,7 @@ def valid(kind: str, value: Column) -> Column:
     if kind == "address":
         return F.forall(F.split(value, r"\."), lambda x: x.cast("int") <= 255)
     if kind == "date":
-        return F.try_to_date(value, "yyyy-MM-dd").between("1900-01-01", "2099-12-31")
+        return read_date(value).between("1900-01-01", "2099-12-31")
     if kind == "social":
         return ~value.rlike("^(000|666|9)|-00-|0000$")
     return F.lit(True)

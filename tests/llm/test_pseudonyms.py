@@ -69,3 +69,12 @@ def test_numbers_beside_a_value_change_nothing(spark):
             if (i, k) != (3, 5):  # In pairs, with numbers on both sides, nothing tells where the card number starts.
                 assert got[i, k].startswith(before + got[i, 0]), (value, around[k], got[i, k])
                 assert after.endswith("-10") or got[i, k] == before + got[i, 0] + after
+
+
+def test_dates_stay_linked_across_formats(spark):
+    texts = ["1984-02-29", "29.02.1984", "am 29.2.1984.", "29/02/1984", "02/29/1984", "30.02.1984", "1.2.1984.5", "31/31/1984"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    got = [r.text for r in pseudonymise(docs, "k").orderBy("i").collect()]
+    new = dt.date.fromisoformat(got[0])
+    assert got[0] != texts[0] and got[1:4] == [f"{new:%d.%m.%Y}", f"am {new:%d.%m.%Y}.", f"{new:%d/%m/%Y}"]
+    assert got[4] == f"{new:%m/%d/%Y}" and got[5:] == texts[5:]
