@@ -6,6 +6,10 @@ letters, or for none, at a price. The Viterbi algorithm finds the reading that i
 language model of characters, which is counted over all documents. Texts are then scored by the words
 they hold, plain or restored.
 
+Spaced-out letters don't show where a word ends, so their lattice may also break between any two of them.
+Long ones are read in overlapping windows. Known words of ``MIN_INSIDE`` letters or more count there
+wherever they stand, even if the likeliest reading breaks elsewhere.
+
 Which words mark a toxic text is learned from at most ``TRAINING_ROWS`` labelled documents. So are
 stems, for languages that build insults by endings: a text holds a stem if two or more of its words
 start with it. A word or stem counts once for each different word that it first follows, so many
@@ -18,6 +22,7 @@ score alike. With no toxic labels, all texts score low.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
@@ -35,7 +40,9 @@ from subpulse.llm.texts import documents, find_words, hash_words, in_chunks, low
 TRAINING_ROWS = 8_000
 MIN_CONTEXTS = 4
 MIN_SHARE = 0.9
-MAX_DISGUISED = 40
+# Characters that are read at once, and how many of them the next window reads again.
+WINDOW, OVERLAP = 40, 20
+MIN_INSIDE = 5
 
 # Letters that a character may stand for besides itself.
 LOOKS_LIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "il", "|": "il", "+": "t"}
@@ -46,6 +53,9 @@ LETTERS = byte_table(bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(
 INSIDE = byte_table("".join(LOOKS_LIKE).encode())
 AT_END = byte_table(b"013457$")
 SPACERS = byte_table(b"._*-")
+# First bytes of letters and of digits that look like one; C2 and E2 start quotes, dashes and the like.
+FIRST_BYTES = byte_table(bytes({*range(65, 91), *range(97, 123), *range(0xC3, 0xF5), *b"01345789"} - {0xE2}))
+OTHER_DIGITS = byte_table(b"26")
 
 # Classes of the character model: 0 for what separates words, 1 to 26 for letters, 27 for the rest.
 CLASSES = 28
@@ -85,8 +95,8 @@ class Decoder:
         self.model = model.tolist()
         self.restore = lru_cache(maxsize=200_000)(self._restore)
 
-    def _restore(self, word: str) -> str:
-        """The likeliest reading of a word, by its last two letters (Viterbi)."""
+    def _restore(self, word: str, breaks: bool = False) -> str:
+        """The likeliest reading of a word, or with ``breaks`` of several, by its last two letters (Viterbi)."""
         best, previous = {(0, 0): (0.0, "")}, ""
         for c in word.lower():
             readings = [(x, DISGUISE_COST) for x in LOOKS_LIKE.get(c, "")]
@@ -96,6 +106,9 @@ class Decoder:
             after: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (cost, text) in best.items():
                 options = [((b, k := ord(x) - 96 if x <= "z" else 27), cost + price - self.model[a][b][k], text + x) for x, price in readings]
+                if breaks and text:
+                    end = cost - self.model[a][b][0]
+                    options += [((0, k := ord(x) - 96 if x <= "z" else 27), end + price - self.model[b][0][k], f"{text} {x}") for x, price in readings]
                 if drop is not None:
                     options.append(((a, b), cost + drop, text))
                 for state, price, reading in options:
@@ -104,9 +117,23 @@ class Decoder:
             best, previous = after, c
         return min((cost - self.model[a][b][0], text) for (a, b), (cost, text) in best.items())[1] if best else ""
 
+    def words(self, letters: str, joined: bool) -> list[str]:
+        """Readings of one word, or of ``joined`` letters that may hold several."""
+        found = [self.restore(letters)] if len(letters) <= WINDOW else []
+        if joined:
+            for at, window in windows(letters):
+                pieces = self.restore(window, True).split()
+                # A piece at a cut is part of a word that the next or last window holds whole.
+                found += pieces[at > 0 : len(pieces) - (at + WINDOW < len(letters))]
+        return list(dict.fromkeys(found))
+
+
+def windows(letters: str) -> list[tuple[int, str]]:
+    return [(at, letters[at : at + WINDOW]) for at in range(0, max(len(letters) - OVERLAP, 1), WINDOW - OVERLAP)]
 
-def disguised(texts: pa.Array) -> tuple[np.ndarray, list[str]]:
-    """Words that may be disguised, spaced-out ones joined, and the number of each one's text."""
+
+def disguised(texts: pa.Array) -> list[tuple[int, str, bool]]:
+    """What may be disguised: number of the text, characters, and whether they may hold several words."""
     words = find_words(texts)
     data = lower_ascii(words.data)
     padded = np.append(data, np.zeros(3, np.uint8))
@@ -117,23 +144,35 @@ def disguised(texts: pa.Array) -> tuple[np.ndarray, list[str]]:
     marks |= letter & (one == data) & (two == data)
     marks |= letter & SPACERS[one] & LETTERS[two] & SPACERS[three]
     length = words.end - words.start
-    chosen = np.flatnonzero((Sums(marks)(words.start, words.end) > 0) & (length <= MAX_DISGUISED))
-    cut = lambda a, b: words.data[a:b].tobytes().decode("utf-8")
-    text = words.text
-    owners, found = text[chosen].tolist(), [cut(a, b) for a, b in zip(words.start[chosen], words.end[chosen])]
-    # Runs of four or more single letters are one word.
-    single = np.flatnonzero((length == 1) & (letter | INSIDE[data])[words.start]) if len(length) else np.zeros(0, np.int64)
+    chosen = np.flatnonzero(Sums(marks)(words.start, words.end) > 0)
+    cut = lambda i: words.data[words.start[i] : words.end[i]].tobytes().decode("utf-8")
+    text, found = words.text, []
+    for i in chosen.tolist():
+        # More than three equal characters say no more than three.
+        word = cut(i) if length[i] <= WINDOW else re.sub(r"(.)\1{3,}", r"\1\1\1", cut(i))
+        found.append((int(text[i]), word, len(word) > WINDOW))
+    # Runs of four or more single letters, with or without punctuation, are read together.
+    alone = (Sums(FIRST_BYTES[data])(words.start, words.end) == 1) & (Sums(OTHER_DIGITS[data])(words.start, words.end) == 0)
+    single = np.flatnonzero(alone | (length == 1) & INSIDE[data[words.start]]) if len(length) else np.zeros(0, np.int64)
     breaks = np.flatnonzero((np.diff(single) > 1) | (np.diff(text[single]) > 0)) + 1
     for run in np.split(single, breaks):
-        if 4 <= len(run) <= MAX_DISGUISED:
-            owners.append(int(text[run[0]]))
-            found.append(words.data[words.start[run]].tobytes().decode("ascii"))
-    return np.array(owners, np.int64), found
+        if len(run) >= 4:
+            letters = "".join("".join(filter(str.isalnum, w)) or w for w in map(cut, run.tolist()))
+            found.append((int(text[run[0]]), letters, True))
+    return found
 
 
 def restored(texts: pa.Array, decoder: Decoder) -> tuple[np.ndarray, list[str]]:
-    owners, found = disguised(texts)
-    return owners, [decoder.restore(w) for w in found]
+    """Readings of all words that may be disguised, and the number of each one's text."""
+    found = [(owner, word) for owner, letters, joined in disguised(texts) for word in decoder.words(letters, joined)]
+    return np.array([owner for owner, _ in found], np.int64), [word for _, word in found]
+
+
+def known_inside(letters: str, known: dict[str, bytes], decoder: Decoder) -> set[bytes]:
+    """Known words of ``MIN_INSIDE`` letters or more anywhere in joined letters."""
+    sizes = {len(w) for w in known if len(w) >= MIN_INSIDE}
+    texts = [squeezed(decoder.restore(window)) for _, window in windows(letters)]
+    return {known[part] for x in texts for size in sizes for i in range(len(x) - size + 1) if (part := x[i : i + size]) in known}
 
 
 def first_contexts(words: list[bytes]) -> dict[bytes, bytes]:
@@ -199,6 +238,7 @@ class ToxicWords:
             found |= {(o, whole[i]) for o, i in zip(text[hit].tolist(), which.tolist())}
             plain = {squeezed(w.decode()): w for w in whole}
             found |= {(int(o), plain[x]) for o, w in zip(*restored(texts, decoder)) if (x := squeezed(w)) in plain}
+            found |= {(o, w) for o, letters, joined in disguised(texts) if joined for w in known_inside(letters, plain, decoder)}
         for size in STEM_BYTES:
             stems = sorted(w[:-1] for w in self.evidence if w.endswith(b"*") and len(w) == size + 1)
             if stems:

@@ -60,6 +60,20 @@ def test_disguised_words_are_restored():
     assert owners.tolist() == [0, 2, 3, 1] and words == ["grumbol"] * 4
 
 
+def test_spaced_words_are_found_anywhere():
+    """Texts made up for the test, with a harmless stand-in for an insult."""
+    text = b" the grumbol sat and a grumbol ran to the idol in its moss he is a snarfid or a fool " * 50
+    c = toxicity.CLASS_OF[np.frombuffer(text, np.uint8)]
+    model = toxicity.character_model(np.bincount((c[:-2] * 28 + c[1:-1]) * 28 + c[2:], minlength=28**3).astype(float))
+    words = toxicity.ToxicWords({b"grumbol": 9.0, b"snarfid": 9.0}, -4.0, model)
+    spaced = " ".join("the idol sat in its moss and he ran to the grumbol and sat in the moss".replace(" ", ""))
+    toxic = ["he is a g r u m b o l", "g r u m b o l.", "\u201cg r u m b o l\u201d", "s n a r f i d g r u m b o l", spaced, "grumb" + "o" * 60 + "l"]
+    clean = ["he is a f o o l", spaced.replace("g r u m b o l", "i d o l"), "1 2 3 4 5 6 7 8 9", "x" * 100, None]
+    scores = words.score(pa.array(toxic + clean), toxicity.Decoder(model))
+    assert (scores > 0.5).tolist() == [True] * len(toxic) + [False] * len(clean)
+    assert "snarfid" in toxicity.Decoder(model).words("snarfidgrumbol", True)
+
+
 def test_no_labels(spark, table):
     path, _ = table
     docs = toxicity.documents(spark, path)
