@@ -7,7 +7,8 @@ A line fails if it
 - holds a phrase that sites repeat on every page (boilerplate).
 
 A document is kept if it passes the base limits (at least 50 words, at most half of them in repeated
-three-word windows) and at least half of its words stand in lines that stay. Texts are scanned as
+three-word windows) and at least half of its words stand in lines that stay. A line is removed with
+its line end; empty lines stay, as they part paragraphs. Texts are scanned as
 arrays of bytes, whole and a bounded number at a time. A null or empty text has no words and fails.
 Each row is judged alone, so repeated rows get equal results; other columns are ignored.
 """
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,8 +106,21 @@ def sentence_ends(words: Words) -> np.ndarray:
     return ends
 
 
-def judge(texts: pa.Array) -> dict[str, np.ndarray]:
-    """Base figures, number of words in lines that stay, and verdict of each text."""
+def without_lines(texts: pa.Array, lines: Words, removed: np.ndarray) -> pa.Array:
+    """The texts without the lines flagged in ``removed`` and their line ends."""
+    start = lines.start[removed]
+    end = np.minimum(lines.end[removed] + 1, lines.text_at[lines.text[removed] + 1])
+    change = np.zeros(len(lines.data) + 1, np.int8)
+    change[start] += 1
+    change[end] -= 1
+    stays = np.cumsum(change[:-1], dtype=np.int8) == 0
+    at = Sums(stays).total[lines.text_at]
+    left = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(at), pa.py_buffer(lines.data[stays]))
+    return pc.if_else(texts.is_null(), None, left).cast(pa.string())
+
+
+def judge(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    """Each text without its failing lines, its base figures, the number of words left, and the verdict."""
     words = find_words(texts)
     lines = find_words(texts, NOT_NEWLINE)
     data, first = words.data, words.first
@@ -136,7 +151,8 @@ def judge(texts: pa.Array) -> dict[str, np.ndarray]:
     per_text = lambda flags, start=lines.first: Sums(flags)(start[:-1], start[1:])
     n = words.counts
     repeated = per_text(repeated_words(words), first)
-    staying = per_text(np.where(fails, 0, line_words))
+    cleaned = without_lines(texts, lines, fails & real)
+    staying = find_words(cleaned).counts
     failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED * n)
     return {
         "n_words": n,
@@ -147,22 +163,37 @@ def judge(texts: pa.Array) -> dict[str, np.ndarray]:
         "base_failed": failed,
         "kept": ~failed & (100 * staying >= MIN_STAYING * n),
         "staying_words": staying,
+        "text": cleaned,
     }
 
 
 VERDICT = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, staying_words long"
+FIGURES = [column.split()[0] for column in VERDICT.split(", ")]
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
-    """Figures and verdict of every document."""
+    """Figures and verdict of every document, and its text without the lines that fail."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], **{k: pa.array(v) for k, v in judge(batch["text"]).items()}})
 
-    return map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run, VERDICT)
+    return map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run, f"{VERDICT}, text string")
+
+
+def clean_documents(docs: DataFrame) -> DataFrame:
+    """The documents that are kept, without their failing lines; ``n_chars`` is counted anew."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_chunks(batches):
+            judged = judge(batch["text"])
+            place = batch.schema.get_field_index("text")
+            yield batch.set_column(place, batch.schema.field(place), judged["text"].cast(batch.schema.field(place).type)).filter(pa.array(judged["kept"]))
+
+    cleaned = map_texts(docs, run, docs.schema)
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document of the table."""
-    return judge_documents(documents(spark, data_dir))
+    """Clean every document of the table; gives the figures and verdicts."""
+    return judge_documents(documents(spark, data_dir)).select(*FIGURES)

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pyarrow as pa
 
-from subpulse.llm.line_rules import judge, judge_documents
+from subpulse.llm.line_rules import clean_documents, judge, judge_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -44,3 +44,15 @@ def test_verdicts(spark):
     kept = {1, 4, None}
     assert sorted(got, key=str) == sorted(((r[0], r[0] in kept) for r in rows), key=str)
     assert judge_documents(docs.limit(0)).count() == 0
+
+
+def test_failing_lines_are_removed(spark):
+    texts = ["Home | News | About\nIt rained.\n\nÜber uns\nWe left.\n", "Menu", "We left.\nAll rights reserved.", None, "", "Café. Oui.\n"]
+    cleaned = ["It rained.\n\nWe left.\n", "", "We left.\n", None, "", "Café. Oui.\n"]
+    for skip in range(3):
+        got = judge(pa.array(texts)[skip:])
+        assert got["text"].to_pylist() == cleaned[skip:] and got["staying_words"].tolist() == [4, 0, 2, 0, 0, 2][skip:]
+    body = "\n".join(f"Word{i} stands in line {i} of text{i} here." for i in range(12))
+    rows = [(1, f"Home | News\n{body}\nPrivacy policy", "en", 0), (2, "Home | News", "de", 0), (3, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, n_chars int")
+    assert [tuple(r) for r in clean_documents(docs).collect()] == [(1, f"{body}\n", "en", len(body) + 1)]
