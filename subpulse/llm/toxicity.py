@@ -144,7 +144,8 @@ def disguised(texts: pa.Array) -> list[tuple[int, str, bool]]:
     marks |= letter & (one == data) & (two == data)
     marks |= letter & SPACERS[one] & LETTERS[two] & SPACERS[three]
     length = words.end - words.start
-    chosen = np.flatnonzero(Sums(marks)(words.start, words.end) > 0)
+    doubled = Sums(letter & (one == data))(words.start, words.end - 1)
+    chosen = np.flatnonzero((Sums(marks)(words.start, words.end) > 0) | (doubled > 1))
     cut = lambda i: words.data[words.start[i] : words.end[i]].tobytes().decode("utf-8")
     text, found = words.text, []
     for i in chosen.tolist():
@@ -232,19 +233,26 @@ class ToxicWords:
     def score(self, texts: pa.Array, decoder: Decoder) -> np.ndarray:
         words, found = find_words(texts, ~LETTERS), set()
         text, hashes = words.text, hash_words(words, lower=True)
+        readings = restored(texts, decoder)
         whole = sorted(w for w in self.evidence if not w.endswith(b"*"))
         if whole:
             hit, which = lookup(whole, hashes)
             found |= {(o, whole[i]) for o, i in zip(text[hit].tolist(), which.tolist())}
             plain = {squeezed(w.decode()): w for w in whole}
-            found |= {(int(o), plain[x]) for o, w in zip(*restored(texts, decoder)) if (x := squeezed(w)) in plain}
+            found |= {(int(o), plain[x]) for o, w in zip(*readings) if (x := squeezed(w)) in plain}
             found |= {(o, w) for o, letters, joined in disguised(texts) if joined for w in known_inside(letters, plain, decoder)}
+        # Restored words count for stems like plain ones; equal words have equal hashes.
+        hidden = find_words(pa.array(readings[1], pa.string()), ~LETTERS)
+        sources = [(words, text, hashes), (hidden, readings[0][hidden.text], hash_words(hidden, lower=True))]
         for size in STEM_BYTES:
             stems = sorted(w[:-1] for w in self.evidence if w.endswith(b"*") and len(w) == size + 1)
             if stems:
-                long = np.flatnonzero(words.end - words.start > size)
-                hit, which = lookup(stems, hash_words(replace(words, start=words.start[long], end=words.start[long] + size), lower=True))
-                held = Counter((o, i) for o, i, _ in set(zip(text[long[hit]].tolist(), which.tolist(), hashes[long[hit]].tolist())))
+                held = set()
+                for source, owner, own in sources:
+                    long = np.flatnonzero(source.end - source.start > size)
+                    hit, which = lookup(stems, hash_words(replace(source, start=source.start[long], end=source.start[long] + size), lower=True))
+                    held |= set(zip(owner[long[hit]].tolist(), which.tolist(), own[long[hit]].tolist()))
+                held = Counter((o, i) for o, i, _ in held)
                 found |= {(o, stems[i] + b"*") for (o, i), n in held.items() if n > 1}
         total = np.full(len(texts), self.base)
         for owner, word in sorted(found):

@@ -74,6 +74,18 @@ def test_spaced_words_are_found_anywhere():
     assert "snarfid" in toxicity.Decoder(model).words("snarfidgrumbol", True)
 
 
+def test_doubled_letters_and_restored_stems():
+    """Texts made up for the test, with a harmless stand-in for an insult."""
+    c = toxicity.CLASS_OF[np.frombuffer(b" the grumbol sat and two grumbols ran as grumboling idols in grumbolish moss " * 50, np.uint8)]
+    model = toxicity.character_model(np.bincount((c[:-2] * 28 + c[1:-1]) * 28 + c[2:], minlength=28**3).astype(float))
+    decoder = toxicity.Decoder(model)
+    whole = toxicity.ToxicWords({b"grumbol": 9.0}, -4.0, model)
+    assert (whole.score(pa.array(["a ggrruummbbooll", "a moss"]), decoder) > 0.5).tolist() == [True, False]
+    stem = toxicity.ToxicWords({b"grumbo*": 9.0}, -4.0, model)
+    texts = ["grumb0ls and gr0mb", "grumb0lish grumbols", "grumb0ling grumb0lish", "grumb0ls grumbols", "", None]
+    assert (stem.score(pa.array(texts), decoder) > 0.5).tolist() == [False, True, True, False, False, False]
+
+
 def test_no_labels(spark, table):
     path, _ = table
     docs = toxicity.documents(spark, path)
