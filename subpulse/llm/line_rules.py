@@ -1,7 +1,7 @@
 """Line-first cleaning: judge every line, remove those that fail, reject documents that lose too much.
 
 A line fails if it
-- holds no end of a sentence (punctuation),
+- holds no end of a sentence (punctuation); lines wrapped at a fixed width are judged together,
 - is mostly symbols or separators, or has a separator between nearly all words (navigation),
 - is written mostly in capitals, or
 - holds a phrase that sites repeat on every page (boilerplate).
@@ -40,6 +40,8 @@ BOILERPLATE = (
 MIN_WORDS = 50
 MAX_REPEATED = 50
 MIN_STAYING = 50
+# Texts with longer lines than this many characters are not wrapped at a fixed width.
+MAX_WRAPPED = 120
 
 
 def byte_table(characters: bytes) -> np.ndarray:
@@ -106,6 +108,37 @@ def sentence_ends(words: Words) -> np.ndarray:
     return ends
 
 
+def closed_sentence_ends(words: Words) -> np.ndarray:
+    """``sentence_ends``, and marks that up to four closing quotes or brackets follow at the end of a word."""
+    data, last = words.data, words.end - 1
+    for _ in range(4):
+        one, two, three = [np.where(last - i >= words.start, data[last - i], 0).astype(np.int64) for i in range(3)]
+        size = np.where(np.isin(one, list(b"\"')]}")), 1, 0)
+        size[np.isin(two << 8 | one, [int.from_bytes(c.encode(), "big") for c in "«»"])] = 2
+        size[np.isin(three << 16 | two << 8 | one, [int.from_bytes(c.encode(), "big") for c in "“”‘’‹›"])] = 3
+        last = np.maximum(last - size, words.start)
+    ends = sentence_ends(words)
+    ends[last] |= SENTENCE_END[data[last]]
+    return ends
+
+
+def wrapped_groups(words: Words, lines: Words, line_first: np.ndarray, real: np.ndarray) -> np.ndarray:
+    """A number for each line, equal for lines that follow each other only because the text is wrapped.
+
+    A line is wrapped if the first word of the next one would have made it longer than the text's longest.
+    """
+    characters = Sums((words.data & 0xC0) != 0x80)
+    length = characters(lines.start, lines.end)
+    width = np.zeros(len(lines.first) - 1, np.int64)
+    np.maximum.at(width, lines.text, length)
+    width = width[lines.text]
+    next_word = np.zeros(len(length), np.int64)
+    next_word[real] = characters(words.start, words.end)[line_first[real]]
+    follows = (lines.start[1:] == lines.end[:-1] + 1) & (lines.text[1:] == lines.text[:-1]) & real[1:] & real[:-1]
+    wrapped = follows & (width[:-1] <= MAX_WRAPPED) & (length[:-1] + 1 + next_word[1:] > width[:-1])
+    return np.append(0, np.cumsum(~wrapped))[: len(length)]
+
+
 def without_lines(texts: pa.Array, lines: Words, removed: np.ndarray) -> pa.Array:
     """The texts without the lines flagged in ``removed`` and their line ends."""
     start = lines.start[removed]
@@ -138,7 +171,8 @@ def judge(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
     marked = symbols(lines.start, lines.end)
     capitals = Sums(CAPITALS[data])(lines.start, lines.end)
     small = Sums(SMALL[data])(lines.start, lines.end)
-    fails = Sums(sentence_ends(words))(lines.start, lines.end) == 0
+    group = wrapped_groups(words, lines, line_first, real)
+    fails = np.bincount(group, Sums(closed_sentence_ends(words))(lines.start, lines.end))[group] == 0
     fails |= 10 * marked > chars
     fails |= capitals > small
     lowered = lower_ascii(data).tobytes()

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pyarrow as pa
@@ -56,3 +57,10 @@ def test_failing_lines_are_removed(spark):
     rows = [(1, f"Home | News\n{body}\nPrivacy policy", "en", 0), (2, "Home | News", "de", 0), (3, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, n_chars int")
     assert [tuple(r) for r in clean_documents(docs).collect()] == [(1, f"{body}\n", "en", len(body) + 1)]
+
+
+def test_speech_and_wrapped_lines_stay():
+    speech = '"I will go."\n(So he went.)\n„Ja.“\n»Nein!«\n“She said ‘no.’”\n'
+    wrapped = textwrap.fill("This long sentence goes on over several lines, " * 6 + "and ends here.", 60)
+    texts = [speech, wrapped, f"Contact us\n\n{wrapped}\n\nHome", "“Menu”\n(Home)", "\"')", ""]
+    assert judge(pa.array(texts))["text"].to_pylist() == [speech, wrapped, f"\n{wrapped}\n\n", "", "", ""]
