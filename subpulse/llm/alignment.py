@@ -4,7 +4,7 @@ Both tokenizers cut the same bytes. Where a token of each ends at the same byte,
 and the tokens since the last such place form a group. How good a link is shows in the corpus: of all
 partners of a token of the second tokenizer, the best is the one it is linked with most often.
 
-1. Texts are aligned in runs of a few MB. Words repeat, so a worker keeps the alignment of those
+1. Texts are aligned in runs of about 1 MB. Words repeat, so a worker keeps the alignment of those
    it has met; neither tokenizer joins characters across the start of white space.
 2. Each run counts its distinct pairs of ids and writes them as compressed parts, sorted by the second
    tokenizer's id and dealt by it, so a very frequent token costs one entry for each run and partner.
@@ -39,7 +39,7 @@ from subpulse.llm.texts import documents, hash_words, in_chunks, map_texts
 from subpulse.sources.storage import stage
 
 FIRST_FILE, SECOND_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-MOST_WORDS = 600_000
+MOST_WORDS = 400_000
 SPACE = "▁"
 BLOCK = 4096
 
@@ -136,16 +136,13 @@ class Aligner:
         texts = batch["text"].fill_null("")
         spaced = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", pc.binary_join_element_wise(" ", texts, ""))
         batch = pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "text": spaced})
-        found, new = [], {}
         for part in in_chunks(iter([batch])):
             spans = independent_spans(part["text"], within_words=False)
             hashes, first, which = np.unique(hash_words(spans), return_index=True, return_inverse=True)
-            collect_new(new, spans, hashes, first, self.known.unknown(hashes))
-            found.append((part, hashes, which.astype(np.int32), spans.first))
-        if new:
-            self._learn(new)
-        for part, hashes, which, first in found:
-            places = self.known.places(hashes)[which]
+            new = collect_new(spans, hashes, first, self.known.unknown(hashes))
+            if new:
+                self._learn(new)
+            places, first = self.known.places(hashes)[which], spans.first
             counts = self.known.take(0, places)[0].reshape(-1, 3)
             n_a, n_b, unspelled = (sums_by_text(counts[:, i], first) for i in range(3))
             pairs, n_pairs = self.known.take(1, places)
@@ -172,11 +169,9 @@ def aligned_runs(docs: DataFrame, first: str | None = None, second: str | None =
         from pyspark import TaskContext
 
         schema = pa.schema([("run", pa.int64()), ("documents", pa.list_(pa.struct([("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_links", pa.int64()), ("groups", pa.string())]))), ("links", pa.binary()), ("parts", pa.list_(pa.binary()))])
-        for number, batch in enumerate(batches):
-            parts = list(aligner(first, second).align(batch))
-            if not parts:
-                continue
-            pairs, which, counts = np.unique(np.concatenate([x[2] for x in parts]), return_inverse=True, return_counts=True)
+        aligned = chain.from_iterable(aligner(first, second).align(batch) for batch in batches)
+        for number, (docs, n_tokens, links, n_links, groups) in enumerate(aligned):
+            pairs, which, counts = np.unique(links, return_inverse=True, return_counts=True)
             # Pairs are numbered part by part, and within a part in order of ids.
             part_of = (pairs >> 32) % n_parts
             order = np.argsort(part_of, kind="stable")
@@ -184,8 +179,7 @@ def aligned_runs(docs: DataFrame, first: str | None = None, second: str | None =
             numbers[order] = np.arange(len(pairs))
             ends = np.searchsorted(part_of[order], np.arange(n_parts), "right")
             cut = [order[i:j] for i, j in zip([0, *ends], ends)]
-            n_tokens = np.concatenate([x[1] for x in parts])
-            columns = [pa.concat_arrays([x[0]["doc_id"] for x in parts]), n_tokens[:, 0], n_tokens[:, 1], np.concatenate([x[3] for x in parts]), [g for x in parts for g in x[4]]]
+            columns = [docs["doc_id"], n_tokens[:, 0], n_tokens[:, 1], n_links, groups]
             rows = pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=list(schema.field("documents").type.value_type))
             yield pa.RecordBatch.from_arrays(
                 [

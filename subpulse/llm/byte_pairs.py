@@ -136,12 +136,10 @@ def independent_spans(texts: pa.Array, within_words: bool = True) -> Words:
     return Words(data, words.text_at, cuts[:-1], cuts[1:], np.searchsorted(cuts[:-1], words.text_at))
 
 
-def collect_new(new: dict[int, str], spans: Words, hashes: np.ndarray, first: np.ndarray, unknown: np.ndarray) -> None:
-    """Add to ``new`` the text of each unknown hash; ``first`` says which span shows it first."""
+def collect_new(spans: Words, hashes: np.ndarray, first: np.ndarray, unknown: np.ndarray) -> dict[int, str]:
+    """The text of each unknown hash; ``first`` says which span shows it first."""
     data, at = spans.data.tobytes(), first[unknown]
-    for h, a, b in zip(hashes[unknown].tolist(), spans.start[at].tolist(), spans.end[at].tolist()):
-        if h not in new:
-            new[h] = data[a:b].decode()
+    return {h: data[a:b].decode() for h, a, b in zip(hashes[unknown].tolist(), spans.start[at].tolist(), spans.end[at].tolist())}
 
 
 class BytePairs:
@@ -203,7 +201,7 @@ class BytePairs:
         for part in in_chunks(iter([batch])):
             spans = independent_spans(part["text"])
             hashes, first, which = np.unique(hash_words(spans), return_index=True, return_inverse=True)
-            collect_new(new, spans, hashes, first, self.known.unknown(hashes))
+            new |= collect_new(spans, hashes, first, self.known.unknown(hashes))
             found.append((part, hashes, which.astype(np.int32), spans.first))
         if new:
             self._learn(new)
