@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -28,8 +29,8 @@ from pyspark.sql import functions as F
 from subpulse.functions.dates import DateWindow, in_window, parse_day
 from subpulse.operators import acquisition, cleaning, engagement, revenue, subscriptions
 from subpulse.sources import schemas
-from subpulse.sources.readers import path_exists, read_or_empty, read_previous, read_table
-from subpulse.sources.storage import replace_partitions, replace_state, replace_window, require_unique, shared_folder, stage, upsert, write_table
+from subpulse.sources.readers import path_exists, read_or_empty, read_previous, read_table, stored_partitions
+from subpulse.sources.storage import replace_days, replace_partitions, replace_state, replace_window, require_unique, shared_folder, stage, upsert, write_table
 
 
 def fresh_warehouse(spark: SparkSession, label: str = "warehouse") -> "Warehouse":
@@ -94,6 +95,14 @@ class Warehouse:
     def cac(self) -> str:
         return self.path("gold/cac_by_channel")
 
+    @property
+    def gross(self) -> str:
+        return self.path("gold/daily_revenue_gross")
+
+    @property
+    def ltv_cac(self) -> str:
+        return self.path("gold/ltv_cac_ratio")
+
 
 # --- silver ---------------------------------------------------------------
 
@@ -139,7 +148,7 @@ def refresh_net_revenue(
 
 # --- activity -------------------------------------------------------------
 
-def refresh_activity(spark: SparkSession, wh: Warehouse, window: DateWindow) -> None:
+def refresh_activity(spark: SparkSession, wh: Warehouse, window: DateWindow) -> list[dt.date]:
     """Refresh first-seen dates and the daily active user table for ``window``.
 
     Expects the window's silver events to be stored already. First-seen keeps
@@ -148,7 +157,7 @@ def refresh_activity(spark: SparkSession, wh: Warehouse, window: DateWindow) ->
     carries a stale first date (and the old first day a stale new-user flag),
     so the partitions holding such rows are recomputed along with the window.
     The list of affected dates is bounded by the number of days, never by
-    the number of users.
+    the number of users. Returns the dates that were recomputed.
     """
     events = stored_events(spark, wh, window)
     previous = read_previous(spark, wh.first_seen, schemas.FIRST_SEEN)
@@ -169,6 +178,7 @@ def refresh_activity(spark: SparkSession, wh: Warehouse, window: DateWindow) ->
     source = stored_events(spark, wh).where(F.col("event_date").isin(dates))
     dau = engagement.daily_active_users(source, read_table(spark, wh.first_seen))
     replace_partitions(dau, wh.dau, "event_date")
+    return dates
 
 
 def refresh_first_seen(spark: SparkSession, events: DataFrame, wh: Warehouse, window: DateWindow) -> None:
@@ -201,24 +211,6 @@ def refresh_retention(spark: SparkSession, wh: Warehouse, window: DateWindow, ma
     replace_partitions(cohorts, wh.retention, "cohort_week")
 
 
-# --- backfill -------------------------------------------------------------
-
-def backfill(
-    spark: SparkSession, raw_events: DataFrame, rates: DataFrame, wh: Warehouse, window: DateWindow
-) -> None:
-    """Rebuild a historical range of the event-driven tables with the same logic, in one pass.
-
-    Runs, in dependency order: silver events, converted amounts and net
-    revenue; first-seen dates and active users (moving stored first days
-    earlier where the range reveals older activity); and every cohort week
-    the range can change. Stored LTV depends on all later days, so it is
-    refreshed with ``run_ltv`` over a window that reaches the latest stored day.
-    """
-    refresh_net_revenue(spark, raw_events, rates, wh, window)
-    refresh_activity(spark, wh, window)
-    refresh_retention(spark, wh, window)
-
-
 # --- lifetime value -------------------------------------------------------
 
 def run_ltv(
@@ -228,12 +220,16 @@ def run_ltv(
     wh: Warehouse,
     window: DateWindow,
     full_refresh: bool = False,
+    replace: bool = False,
 ) -> DataFrame:
     """One LTV run: opening balances, then a merge by (user_id, event_date).
 
     Every known user has a row on each stored day, so opening balances are read
-    from one partition: the latest stored day before the window. With
-    ``full_refresh`` the stored state is ignored and the table is replaced.
+    from one partition: the latest stored day before the window. Where later days
+    are stored already, what the run changes is added to them, too; ``amounts`` need
+    only hold the window's rows. With ``full_refresh`` the stored state is ignored and
+    the table is replaced. With ``replace`` the run's rows take the place of all rows
+    stored for the window; this also drops rows of events that were since corrected.
     Returns the rows the run produced.
     """
     if full_refresh:
@@ -241,10 +237,70 @@ def run_ltv(
         write_table(incoming, wh.ltv, partition_by="event_date")
         return incoming
     incoming = stage(acquisition.ltv_per_user(amounts, channels, window, _opening_source(spark, wh, window)), "job")
-    merge_ltv(spark, incoming, wh)
+    later = [dt.date.fromisoformat(day) for day in stored_partitions(spark, wh.ltv, "event_date") if day > str(window.end)]
+    changes = stage(balance_changes(spark, incoming, wh, window.end), "balance-changes") if later else None
+    if replace:
+        replace_window(incoming, wh.ltv, "event_date", window)
+    else:
+        merge_ltv(spark, incoming, wh)
+    if later:
+        carry_forward(spark, changes, wh, later)
     return incoming
 
 
+def balance_changes(spark: SparkSession, incoming: DataFrame, wh: Warehouse, day: dt.date) -> DataFrame:
+    """Users whose balance or channel on ``day`` differs from the stored one, and by how much."""
+    of_day = F.col("event_date") == F.lit(day)
+    before = stored_ltv(spark, wh).where(of_day).select("user_id", F.col("channel").alias("old_channel"), F.col("ltv").alias("old_ltv"))
+    cents = lambda c: F.coalesce(F.col(c), F.lit(0.0)).cast("decimal(23,2)")
+    both = incoming.where(of_day).join(before, "user_id", "left").withColumn("added", cents("ltv") - cents("old_ltv"))
+    changed = F.col("old_ltv").isNull() | (F.col("added") != 0) | (F.col("channel") != F.col("old_channel"))
+    return both.where(changed).select("user_id", F.col("channel").alias("new_channel"), "added")
+
+
+def carry_forward(spark: SparkSession, changes: DataFrame, wh: Warehouse, days: list[dt.date]) -> None:
+    """Add changed balances to the stored rows of later days; a user new to a day gets a row there."""
+    if changes.isEmpty():
+        return
+    later = stored_ltv(spark, wh).where(F.col("event_date").isin(days))
+    cents = lambda c: F.coalesce(c, F.lit(0)).cast("decimal(23,2)")
+    corrected = later.join(changes, "user_id", "left").select(
+        "user_id",
+        F.coalesce("new_channel", "channel").alias("channel"),
+        "event_date",
+        (cents(F.col("ltv")) + cents(F.col("added"))).cast("double").alias("ltv"),
+    )
+    every_day = changes.withColumn("event_date", F.explode(F.array(*[F.lit(d) for d in days])))
+    known = later.join(changes, "user_id", "left_semi").select("user_id", "event_date")
+    added = every_day.join(known, ["user_id", "event_date"], "left_anti").select(
+        "user_id", F.col("new_channel").alias("channel"), "event_date", F.col("added").cast("double").alias("ltv")
+    )
+    replace_partitions(stage(corrected.unionByName(added), "carried"), wh.ltv, "event_date")
+
+
+def refresh_ltv_channels(spark: SparkSession, channels: DataFrame, wh: Warehouse) -> list[dt.date]:
+    """Give all stored rows of the users in ``channels`` their channel; returns the days rewritten.
+
+    A signup that proves to be a user's earliest moves the user's whole history.
+    """
+    stored, current = stored_ltv(spark, wh), channels.select("user_id", F.col("channel").alias("new_channel"))
+    moved = stage(stored.join(current, "user_id").where("channel != new_channel").select("user_id", "new_channel", "event_date"), "moved-channels")
+    days = sorted(r.event_date for r in moved.select("event_date").distinct().collect())
+    if days:
+        users = moved.select("user_id", "new_channel").distinct()
+        rows = stored.where(F.col("event_date").isin(days)).join(users, "user_id", "left")
+        rows = rows.withColumn("channel", F.coalesce("new_channel", "channel")).drop("new_channel")
+        replace_partitions(stage(rows, "job"), wh.ltv, "event_date")
+    return days
+
+
+def refresh_ltv_cac(spark: SparkSession, wh: Warehouse, days: Iterable[dt.date]) -> None:
+    """Recompute the LTV/CAC ratio of single days from the stored tables."""
+    of_days = F.col("event_date").isin(sorted(set(days)))
+    ratio = acquisition.ltv_cac_ratio(stored_ltv(spark, wh).where(of_days), read_table(spark, wh.cac).where(of_days))
+    replace_days(ratio, wh.ltv_cac, "event_date", days)
+
+
 def _opening_source(spark: SparkSession, wh: Warehouse, window: DateWindow) -> DataFrame:
     """The stored rows of the latest day before the window; normally that is the day before."""
     stored = read_previous(spark, wh.ltv, schemas.LTV)

@@ -87,6 +87,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def stored_partitions(spark: SparkSession, path: str, partition_by: str) -> list[str]:
+    """The values of the partition folders under ``path``, in order; one listing of one folder."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    names = [f.getPath().getName() for f in folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)]
+    return sorted(name.partition("=")[2] for name in names if name.startswith(f"{partition_by}="))
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, merge_schema: bool = False) -> DataFrame:
     """A stored table as written, or a typed empty table when nothing is stored yet.
 

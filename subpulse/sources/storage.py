@@ -9,14 +9,15 @@ same window replaces partitions and never appends to them.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subpulse.functions.dates import DateWindow
-from subpulse.sources.readers import path_exists
+from subpulse.sources.readers import stored_partitions
 
 STATE_BUCKETS = 16
 
@@ -83,16 +84,28 @@ def replace_window(df: DataFrame, path: str, partition_by: str, window: DateWind
     """
     if window is None:
         replace_partitions(df, path, partition_by)
-        return
-    df = df.where(window.contains(F.col(partition_by)))
-    spark, folders = df.sparkSession, [f"{path}/{partition_by}={day}" for day in window.days()]
-    stored = {f: set(spark.read.parquet(f).inputFiles()) for f in folders if path_exists(spark, f)}
+    else:
+        _replace_days(df.where(window.contains(F.col(partition_by))), path, partition_by, window.days())
+
+
+def replace_days(df: DataFrame, path: str, partition_by: str, days: Iterable[dt.date]) -> None:
+    """Refresh single days of a partitioned table, as ``replace_window`` does for a range."""
+    days = sorted(set(days))
+    if days:
+        _replace_days(df.where(F.col(partition_by).isin(days)), path, partition_by, days)
+
+
+def _replace_days(df: DataFrame, path: str, partition_by: str, days: list[dt.date]) -> None:
+    spark, wanted = df.sparkSession, {str(day) for day in days}
     none = df.drop(partition_by).limit(0)
+    folders = [f"{path}/{partition_by}={day}" for day in stored_partitions(spark, path, partition_by) if day in wanted]
+    # The schema is given, so this lists files and opens none.
+    files = lambda: {f for f in spark.read.schema(none.schema).parquet(*folders).inputFiles()} if folders else set()
+    before = files()
     replace_partitions(df, path, partition_by)
-    for folder, files in stored.items():
-        # Only a day without new rows still has its old files.
-        if files and files <= set(spark.read.parquet(folder).inputFiles()):
-            write_table(none, folder)
+    # Only a day without new rows still has its old files.
+    for folder in {f.rpartition("/")[0] for f in before & files()}:
+        write_table(none, folder)
 
 
 def replace_state(df: DataFrame, path: str, key: str) -> None:
