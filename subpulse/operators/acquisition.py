@@ -230,6 +230,40 @@ def channel_span_economics(
     return out.withColumn("ratio", divide_or_null(F.col("ltv_per_user"), F.col("cac")))
 
 
+def payback(spend: DataFrame, first_signups: DataFrame, daily_revenue: DataFrame) -> DataFrame:
+    """When each month's new users of a channel have earned back that month's spend on it.
+
+    ``first_signups`` has each user's channel and signup_date, ``daily_revenue`` their revenue per day.
+    Revenue is added up per cohort and day before the running total, so a window holds one
+    row a day. The first day on which the total reaches the spend counts, whatever is refunded later.
+    """
+    cents = lambda column: to_decimal(column, 23, 2)
+    paid = (
+        spend.groupBy(month_start(F.col("spend_date")).alias("cohort_month"), "channel")
+        .agg(F.sum(F.greatest("spend", F.lit(0.0))).alias("spend"))
+        .where("spend > 0")
+    )
+    users = first_signups.select("user_id", "channel", month_start(F.col("signup_date")).alias("cohort_month"))
+    sizes = users.groupBy("cohort_month", "channel").agg(F.count(F.lit(1)).alias("users"))
+    per_day = users.join(daily_revenue.select("user_id", "event_date", cents(F.col("ltv")).alias("revenue")), "user_id").groupBy("cohort_month", "channel", "event_date").agg(F.sum("revenue").alias("revenue"))
+    until = Window.partitionBy("cohort_month", "channel").orderBy("event_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = per_day.withColumn("total", F.sum("revenue").over(until)).join(paid, ["cohort_month", "channel"])
+    earned = running.groupBy("cohort_month", "channel").agg(
+        F.sum("revenue").cast("double").alias("revenue"),
+        F.min(F.when(F.col("total") >= cents(F.col("spend")), F.col("event_date"))).alias("payback_date"),
+    )
+    joined = paid.join(sizes, ["cohort_month", "channel"], "left").join(earned, ["cohort_month", "channel"], "left")
+    return joined.select(
+        "cohort_month",
+        "channel",
+        F.coalesce("users", F.lit(0)).alias("users"),
+        "spend",
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+        "payback_date",
+        F.datediff("payback_date", "cohort_month").alias("payback_days"),
+    )
+
+
 def arpdau(counts: DataFrame, daily_revenue: DataFrame) -> DataFrame:
     """Average net revenue per daily active user."""
     revenue = daily_revenue.groupBy("event_date").agg(F.sum(F.col("ltv").cast("decimal(23,2)")).alias("net"))

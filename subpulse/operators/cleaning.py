@@ -47,8 +47,8 @@ def written_day_in_window(text: Column, window: DateWindow | None) -> Column:
     return day.between(F.lit(window.start.isoformat()), F.lit(window.end.isoformat()))
 
 
-def typed_events(raw: DataFrame) -> DataFrame:
-    """Raw events with every cleaned column computed, before any row is dropped."""
+def typed_events(raw: DataFrame, *extra: str) -> DataFrame:
+    """Raw events with every cleaned column computed, before any row is dropped; ``extra`` columns stay."""
     return raw.select(
         "event_id",
         "user_id",
@@ -62,6 +62,17 @@ def typed_events(raw: DataFrame) -> DataFrame:
         parse_number(F.col("tax")).alias("tax"),
         parse_timestamp(F.col("timestamp")).alias("o_ts"),
         written_date(F.col("timestamp")).alias("event_date"),
+        *extra,
+    )
+
+
+def valid_events(raw: DataFrame, window: DateWindow | None = None, *extra: str) -> DataFrame:
+    """Typed events that have both ids and a valid timestamp dated in ``window``, repeated ones included."""
+    return typed_events(raw, *extra).where(
+        written_day_in_window(F.col("timestamp"), window)
+        & F.col("event_id").isNotNull()
+        & F.col("user_id").isNotNull()
+        & F.col("o_ts").isNotNull()
     )
 
 
@@ -73,12 +84,7 @@ def clean_events(raw: DataFrame, window: DateWindow | None = None) -> DataFrame:
     among rows that differ elsewhere the greatest event_date wins, then the
     greatest remaining columns in order, NULLs last.
     """
-    typed = typed_events(raw).where(
-        written_day_in_window(F.col("timestamp"), window)
-        & F.col("event_id").isNotNull()
-        & F.col("user_id").isNotNull()
-        & F.col("o_ts").isNotNull()
-    )
+    typed = valid_events(raw, window)
     return keep_greatest(typed, EVENT_KEY, EVENT_ORDER).select(*typed.columns)
 
 

@@ -544,6 +544,73 @@ MONTHLY_MRR_MOVEMENTS = _q(
     FROM pairs GROUP BY 1, 2""",
 )
 
+PAID_MONTHS = """
+paid AS (
+  SELECT date_trunc('month', spend_date)::DATE AS month, channel, sum(greatest(spend, 0.0)) AS spend FROM spend GROUP BY 1, 2
+)"""
+
+CHANNEL_RETURN_ON_SPEND = _q(f"""{AMOUNTS},{SPEND},{PAID_MONTHS},
+credited AS (
+  SELECT date_trunc('month', p.event_date)::DATE AS month, p.amount_in_euros,
+         coalesce((SELECT max((t.o_ts, t.channel)) FROM ev t
+                   WHERE t.user_id = p.user_id AND t.o_ts <= p.o_ts AND t.channel NOT IN ('unknown', ''))[2], 'unknown') AS channel
+  FROM amounts p WHERE p.event_type = 'purchase'
+),
+earned AS (SELECT month, channel, count(*) AS n_purchases, coalesce(sum(amount_in_euros), 0) AS revenue FROM credited GROUP BY 1, 2)""",
+"""
+SELECT month, channel, coalesce(n_purchases, 0) AS n_purchases, CAST(coalesce(revenue, 0) AS DECIMAL(22,2)) AS revenue,
+       coalesce(spend, 0.0) AS spend, CASE WHEN spend > 0 THEN CAST(coalesce(revenue, 0) AS DOUBLE) / spend END AS return_on_spend
+FROM earned FULL JOIN paid USING (month, channel)""")
+
+REVENUE_BY_PLAN_MONTHLY = _q(f"""{AMOUNTS},{SUBS},
+bought AS (
+  SELECT p.event_id, p.user_id, p.o_ts, p.event_date, p.amount_in_euros, s.subscription_id, s.plan_id, s.status,
+         row_number() OVER (PARTITION BY p.event_id, p.user_id, p.o_ts
+                            ORDER BY s.created_at DESC NULLS LAST, s.subscription_id DESC, s.status DESC NULLS LAST) AS place
+  FROM amounts p LEFT JOIN subs s ON s.user_id = p.user_id AND s.created_at <= p.o_ts
+  WHERE p.event_type = 'purchase'
+)""",
+"""
+SELECT date_trunc('month', event_date)::DATE AS month,
+       CASE WHEN subscription_id IS NULL THEN 'none' ELSE plan_id END AS plan_id,
+       CASE WHEN subscription_id IS NULL THEN 'none' ELSE status END AS status,
+       count(*) AS n_purchases, count(DISTINCT user_id) AS buyers, CAST(coalesce(sum(amount_in_euros), 0) AS DECIMAL(22,2)) AS revenue
+FROM bought WHERE place = 1 GROUP BY 1, 2, 3""")
+
+CAC_PAYBACK_BY_COHORT = _q(f"""{USER_DAILY},{SPEND},{PAID_MONTHS},
+members AS (
+  SELECT user_id, arg_min(channel, (o_ts, event_id)) AS channel, date_trunc('month', arg_min(event_date, (o_ts, event_id)))::DATE AS month
+  FROM ev WHERE event_type = 'signup' GROUP BY 1
+),
+cohorts AS (
+  SELECT month, channel, spend, (SELECT count(*) FROM members m WHERE m.month = paid.month AND m.channel = paid.channel) AS users
+  FROM paid WHERE spend > 0
+),
+earned AS (SELECT m.month, m.channel, u.event_date, sum(u.revenue) AS revenue FROM members m JOIN user_daily u USING (user_id) GROUP BY 1, 2, 3),
+reached AS (
+  SELECT c.month, c.channel, min(e.event_date) AS day
+  FROM cohorts c JOIN earned e USING (month, channel)
+  WHERE (SELECT sum(x.revenue) FROM earned x WHERE x.month = e.month AND x.channel = e.channel AND x.event_date <= e.event_date)
+        >= {_cents('c.spend', 2, 23)}
+  GROUP BY 1, 2
+)""",
+"""
+SELECT c.month AS cohort_month, c.channel, c.users, c.spend,
+       CAST(coalesce((SELECT sum(revenue) FROM earned e WHERE e.month = c.month AND e.channel = c.channel), 0) AS DOUBLE) AS revenue,
+       r.day AS payback_date, CAST(r.day - c.month AS INTEGER) AS payback_days
+FROM cohorts c LEFT JOIN reached r USING (month, channel)""")
+
+USER_SESSIONS = _q(f"""{EVENTS},
+gaps AS (
+  SELECT *, CASE WHEN o_ts - lag(o_ts) OVER (PARTITION BY user_id ORDER BY o_ts) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins FROM ev
+),
+visits AS (SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY o_ts) AS visit FROM gaps)""",
+"""
+SELECT user_id, min(o_ts) AS session_start, max(o_ts) AS session_end, count(*) AS n_events,
+       count(*) FILTER (event_type = 'purchase') AS n_purchases,
+       min((o_ts, page)) FILTER (page IS NOT NULL)[2] AS entry_page, max((o_ts, page)) FILTER (page IS NOT NULL)[2] AS exit_page
+FROM visits GROUP BY user_id, visit""")
+
 REFERENCE_SQL = {
     "clean_events": CLEAN_EVENTS,
     "clean_subscriptions": CLEAN_SUBSCRIPTIONS,
@@ -592,4 +659,8 @@ REFERENCE_SQL = {
     "cac_math_check": CAC_MATH_CHECK,
     "rates_equal_source_check": RATES_EQUAL_SOURCE_CHECK,
     "monthly_mrr_movements": MONTHLY_MRR_MOVEMENTS,
+    "channel_return_on_spend": CHANNEL_RETURN_ON_SPEND,
+    "revenue_by_plan_monthly": REVENUE_BY_PLAN_MONTHLY,
+    "cac_payback_by_cohort": CAC_PAYBACK_BY_COHORT,
+    "user_sessions": USER_SESSIONS,
 }

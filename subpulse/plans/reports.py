@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subpulse.operators import acquisition, cleaning, engagement, models, quality, revenue, sketches, subscriptions
+from subpulse.operators import acquisition, attribution, cleaning, engagement, models, quality, revenue, sessions, sketches, subscriptions
 from subpulse.plans.layers import Layers, Period
 from subpulse.sources.storage import stage
 
@@ -226,6 +226,27 @@ def full_build(spark: SparkSession, data_dir: str, period: Period = Period()) ->
     return jobs.full_build(lay.spark, raw, wh, lay.window, lay.calendar, lay.run_date)
 
 
+# --- attribution and visits -------------------------------------------------
+
+def channel_return_on_spend(spark: SparkSession, data_dir: str, period: Period = Period()) -> DataFrame:
+    lay = _layers(spark, data_dir, period)
+    return attribution.return_on_spend(lay.events, lay.amounts, lay.spend)
+
+
+def revenue_by_plan_monthly(spark: SparkSession, data_dir: str, period: Period = Period()) -> DataFrame:
+    lay = _layers(spark, data_dir, period, share_events=False)
+    return attribution.revenue_by_plan(lay.amounts, lay.subscriptions)
+
+
+def cac_payback_by_cohort(spark: SparkSession, data_dir: str, period: Period = Period()) -> DataFrame:
+    lay = _layers(spark, data_dir, period)
+    return acquisition.payback(lay.spend, engagement.earliest_signup(lay.events), lay.user_revenue)
+
+
+def user_sessions(spark: SparkSession, data_dir: str, period: Period = Period()) -> DataFrame:
+    return sessions.user_sessions(_layers(spark, data_dir, period, share_events=False).events)
+
+
 # --- models -----------------------------------------------------------------
 
 CHURN_CUTOFF = dt.date(2026, 2, 15)

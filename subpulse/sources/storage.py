@@ -20,6 +20,8 @@ from subpulse.functions.dates import DateWindow
 from subpulse.sources.readers import stored_partitions
 
 STATE_BUCKETS = 16
+# Spark's name for the partition of rows without a value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -85,25 +87,30 @@ def replace_window(df: DataFrame, path: str, partition_by: str, window: DateWind
     if window is None:
         replace_partitions(df, path, partition_by)
     else:
-        _replace_days(df.where(window.contains(F.col(partition_by))), path, partition_by, window.days())
+        _replace_parts(df.where(window.contains(F.col(partition_by))), path, partition_by, window.days())
 
 
 def replace_days(df: DataFrame, path: str, partition_by: str, days: Iterable[dt.date]) -> None:
     """Refresh single days of a partitioned table, as ``replace_window`` does for a range."""
     days = sorted(set(days))
     if days:
-        _replace_days(df.where(F.col(partition_by).isin(days)), path, partition_by, days)
+        _replace_parts(df.where(F.col(partition_by).isin(days)), path, partition_by, days)
 
 
-def _replace_days(df: DataFrame, path: str, partition_by: str, days: list[dt.date]) -> None:
-    spark, wanted = df.sparkSession, {str(day) for day in days}
+def replace_parts(df: DataFrame, path: str, partition_by: str, values: Iterable[object]) -> None:
+    """Replace the partitions of the given values by the rows of ``df``, which has no others."""
+    _replace_parts(df, path, partition_by, values)
+
+
+def _replace_parts(df: DataFrame, path: str, partition_by: str, values: Iterable[object]) -> None:
+    spark, wanted = df.sparkSession, {NO_VALUE if value is None else str(value) for value in values}
     none = df.drop(partition_by).limit(0)
-    folders = [f"{path}/{partition_by}={day}" for day in stored_partitions(spark, path, partition_by) if day in wanted]
+    folders = [f"{path}/{partition_by}={value}" for value in stored_partitions(spark, path, partition_by) if value in wanted]
     # The schema is given, so this lists files and opens none.
-    files = lambda: {f for f in spark.read.schema(none.schema).parquet(*folders).inputFiles()} if folders else set()
+    files = lambda: set(spark.read.schema(none.schema).parquet(*folders).inputFiles()) if folders else set()
     before = files()
     replace_partitions(df, path, partition_by)
-    # Only a day without new rows still has its old files.
+    # Only a partition without new rows still has its old files.
     for folder in {f.rpartition("/")[0] for f in before & files()}:
         write_table(none, folder)
 
@@ -117,15 +124,6 @@ def replace_state(df: DataFrame, path: str, key: str) -> None:
     replace_partitions(df.withColumn("bucket", F.pmod(F.hash(key), F.lit(STATE_BUCKETS))), path, "bucket")
 
 
-def append_new_columns(df: DataFrame, path: str, partition_by: str) -> None:
-    """Write partitions whose schema may add columns to the stored table.
-
-    Older partitions are left untouched; readers combine the versions with
-    ``mergeSchema`` and see NULL for columns a partition lacks.
-    """
-    replace_partitions(df, path, partition_by)
-
-
 def upsert(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``existing`` whose key is not incoming, plus all incoming rows.
 
@@ -136,12 +134,6 @@ def upsert(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Dat
     return kept.unionByName(incoming, allowMissingColumns=True)
 
 
-def insert_new(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``existing`` plus the incoming rows whose key is not stored yet."""
-    fresh = incoming.join(existing.select(*keys).distinct(), list(keys), "left_anti")
-    return existing.unionByName(fresh, allowMissingColumns=True)
-
-
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys (NULLs grouping together) that occur on more than one row."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
