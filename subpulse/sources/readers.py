@@ -22,9 +22,13 @@ from subpulse.sources.schemas import (
 )
 
 
-def read_events_json(spark: SparkSession, path: str) -> DataFrame:
-    """Newline-delimited JSON event files, every field as text."""
-    return _conform(spark.read.schema(RAW_EVENTS).json(path), RAW_EVENTS)
+# Loader timestamps carry microseconds and an explicit offset.
+RECEIVED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def read_events_json(spark: SparkSession, path: str, timestamp_format: str = RECEIVED_AT_FORMAT) -> DataFrame:
+    """Newline-delimited JSON event files, every field as text but for the loader's timestamp."""
+    return _conform(spark.read.schema(RAW_EVENTS).option("timestampFormat", timestamp_format).json(path), RAW_EVENTS)
 
 
 def read_subscriptions_json(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:

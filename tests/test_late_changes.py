@@ -79,6 +79,8 @@ def test_ranges_in_any_order_leave_the_tables_of_one_run(spark, scratch):
     assert stored_tables(spark, parts) == expected
     totals = {(r.table_name, r.day.day): (r.n_rows, r.total) for r in chain.daily_totals(spark, parts).collect()}
     assert totals["ltv_per_user", 9] == (3, 36.0) and totals["clean_events", 7] == (1, None)
+    assert set(chain.publish(spark, parts)) == set(chain.TABLES)
+    assert spark.sql("select max(ltv) from ltv_per_user join users_first_event using (user_id)").first()[0] == 25.0
 
 
 def test_values_follow_late_arrivals(spark, scratch):
