@@ -23,7 +23,6 @@ import heapq
 import os
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -35,7 +34,7 @@ from pyspark.sql.types import LongType, StructType
 
 from subpulse.llm.byte_pairs import collect_new, independent_spans
 from subpulse.llm.remembered import Remembered, sums_by_text
-from subpulse.llm.texts import documents, hash_words, in_chunks, map_texts
+from subpulse.llm.texts import documents, hash_words, in_chunks, map_texts, remember
 from subpulse.sources.storage import stage
 
 FIRST_FILE, SECOND_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -153,7 +152,7 @@ class Aligner:
             yield part, np.stack([n_a, n_b], axis=1) * good[:, None], pairs[np.repeat(good, sizes)], sizes * good, groups
 
 
-@lru_cache(maxsize=1)
+@remember
 def aligner(first: str, second: str) -> Aligner:
     """The worker's aligner for two vocabulary files; later tasks of the same worker reuse it."""
     return Aligner(first, second)

@@ -17,7 +17,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subpulse.llm.remembered import Remembered, gather, sums_by_text
-from subpulse.llm.texts import Words, documents, find_words, hash_words, in_chunks, map_texts
+from subpulse.llm.texts import Words, documents, find_words, hash_words, in_chunks, map_texts, remember
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -222,7 +221,7 @@ class BytePairs:
         return texts
 
 
-@lru_cache(maxsize=1)
+@remember
 def byte_pairs(path: str) -> BytePairs:
     """The worker's encoder for a rank file; later tasks of the same worker reuse it."""
     return BytePairs(path)

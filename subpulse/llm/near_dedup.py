@@ -37,6 +37,7 @@ from subpulse.sources.storage import stage
 BANDS, ROWS = 50, 7
 SLOTS = 353  # a prime above BANDS * ROWS: then start + step * stride visits every slot once
 BLOCK_CHARS = 1 << 18
+MARKS = 1 << 20
 UNSEEN = np.uint64(2**64 - 1)
 
 
@@ -72,7 +73,8 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
         if (still != open_sets).any():
             stay = still[owner]
             values, owner, open_sets = values[stay], owner[stay], still
-    return (best.reshape(-1, SLOTS)[:, : BANDS * ROWS] >> np.uint64(56)).astype(np.uint8)
+    # The lowest of many ranks begins with zeros in any large set, so the last byte is taken.
+    return best.reshape(-1, SLOTS)[:, : BANDS * ROWS].astype(np.uint8)
 
 
 def sketch(docs: DataFrame, width: int) -> DataFrame:
@@ -213,6 +215,17 @@ def components(links: DataFrame) -> DataFrame:
     return edges
 
 
+def only_nodes(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The texts of the given nodes.
+
+    Most texts aren't asked for. They are dropped in the scan by a filter of at most ``MARKS`` hashed
+    nodes, which is why it can be broadcast at any size, and only the rest is shuffled.
+    """
+    mark = F.pmod(F.xxhash64("node"), F.lit(MARKS)).cast("int")
+    marks = F.broadcast(nodes.select(mark.alias("mark")).distinct())
+    return texts.withColumn("mark", mark).join(marks, "mark", "left_semi").drop("mark").join(nodes, "node", "left_semi")
+
+
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Each document's number of shingles, its group's smallest id, and whether it is the one to keep."""
     sketches = stage(sketch(docs, width), "sketches")
@@ -221,7 +234,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     classes = stage(first.select("set_key", F.col("first.doc_id").alias("node"), "first.signature"), "classes")
     pairs = stage(leader_pairs(classes), "leader-pairs")
     compared_nodes = pairs.select("node").union(pairs.select("leader")).distinct()
-    texts = stage(docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(compared_nodes, "node", "left_semi"), "compared-texts")
+    texts = stage(only_nodes(docs.select(F.col("doc_id").cast("long").alias("node"), "text"), compared_nodes), "compared-texts")
     compared = stage(compare_with_leaders(pairs, texts, width, percent), "compared")
     links = compared.where("linked").select(F.col("node").alias("a"), F.col("leader").alias("b"))
     # A document whose id comes with several texts joins their classes.

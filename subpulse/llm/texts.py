@@ -6,6 +6,7 @@ function takes Arrow string arrays and treats a null text as an empty one.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -34,10 +35,47 @@ def map_texts(rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterato
     """``rows.mapInArrow`` for rows that hold texts.
 
     Executor and Python worker each hold a whole batch. Texts can be long, so this has the session
-    end a batch at ``BATCH_BYTES``, not only after a number of rows.
+    end a batch at ``BATCH_BYTES``, not only after a number of rows. Spark reuses its Python workers,
+    so a worker first forgets what another function has made it remember, and gives freed memory
+    back to the system after each batch.
     """
     rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    return rows.mapInArrow(run, schema)
+    name = f"{run.__module__}.{run.__qualname__}"
+
+    def lean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin(name)
+        return run(trimmed(batches))
+
+    return rows.mapInArrow(lean, schema)
+
+
+_remembered: dict[str, Callable] = {}
+_begun: list[str] = []
+
+
+def remember(make: Callable) -> Callable:
+    """Keep the last result of ``make`` for later tasks of the same worker that run the same function."""
+    kept = lru_cache(maxsize=1)(make)
+    _remembered[f"{make.__module__}.{make.__qualname__}"] = kept
+    return kept
+
+
+def begin(name: str) -> None:
+    """Forget what other functions have remembered in this worker."""
+    if _begun != [name]:
+        for kept in _remembered.values():
+            kept.cache_clear()
+        _begun[:] = [name]
+
+
+def trimmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches; freed memory goes back to the system after each, where the C library can do that."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    for batch in batches:
+        yield batch
+        del batch
+        if trim:
+            trim(0)
 
 
 def byte_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-from subpulse.llm.texts import find_words, hash_words
+from subpulse.llm.texts import find_words, hash_words, remember
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 MOST_WORDS = 600_000
@@ -108,7 +107,7 @@ class WordEncoder:
         return [raw[a:b] for a, b in zip([0, *ends], ends)]
 
 
-@lru_cache(maxsize=1)
+@remember
 def encoder(path: str, end_id: int = 1) -> WordEncoder:
     """The worker's encoder for a vocabulary file; later tasks of the same worker reuse it."""
     return WordEncoder(path, end_id)

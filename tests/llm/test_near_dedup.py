@@ -75,3 +75,9 @@ def test_one_document_of_each_group_stays(spark):
     kept = sorted((r.doc_id or 0) for r in drop_near_duplicates(docs).collect())
     assert kept == [0, 1, 2, 4, 5, 6]
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_large_unrelated_sets_share_no_band():
+    draw = np.random.default_rng(3)
+    a, b = (signatures([np.unique(draw.integers(0, 2**64, 300_000, dtype=np.uint64))])[0].reshape(BANDS, ROWS) for _ in range(2))
+    assert (a == b).mean() < 0.03 and not (a == b).all(axis=1).any()
