@@ -179,8 +179,11 @@ def judge(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
     for phrase in BOILERPLATE:
         found = lowered.find(phrase)
         while found >= 0:
-            fails[np.searchsorted(lines.start, found, "right") - 1] = True
-            found = lowered.find(phrase, found + len(phrase))
+            line = np.searchsorted(lines.start, found, "right") - 1
+            # Texts lie end to end, so a phrase can seem to run from one into the next.
+            whole = found + len(phrase) <= lines.end[line]
+            fails[line] |= whole
+            found = lowered.find(phrase, found + (len(phrase) if whole else 1))
 
     per_text = lambda flags, start=lines.first: Sums(flags)(start[:-1], start[1:])
     n = words.counts

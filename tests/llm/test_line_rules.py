@@ -64,3 +64,12 @@ def test_speech_and_wrapped_lines_stay():
     wrapped = textwrap.fill("This long sentence goes on over several lines, " * 6 + "and ends here.", 60)
     texts = [speech, wrapped, f"Contact us\n\n{wrapped}\n\nHome", "“Menu”\n(Home)", "\"')", ""]
     assert judge(pa.array(texts))["text"].to_pylist() == [speech, wrapped, f"\n{wrapped}\n\n", "", "", ""]
+
+
+def test_a_text_is_judged_alone_and_beside_others():
+    """Made-up texts; the first ends and the second begins like one phrase of boilerplate."""
+    texts = ["He knew the way home well. " * 12 + "They spoke of the terms of ", "use of tools was new to them. " * 12]
+    both = judge(pa.array(texts))
+    for i, text in enumerate(texts):
+        alone = judge(pa.array([text]))
+        assert alone["kept"][0] == both["kept"][i] and alone["text"][0].as_py() == both["text"][i].as_py()
