@@ -2,25 +2,30 @@
 
 The mix takes ``share`` times all words. Sources split that by weight, but none may take more than
 ``most`` times its own words; what that leaves over goes to the others by weight again. Each source's
-rate is its target over its size. A document is taken floor(rate) times, and once more if a number
-drawn from its hash lies below the remaining fraction. A document that holds more than
-``1 / LARGE`` of its source would make that draw a gamble, so it gives that fraction of its words
-instead; this keeps small sources near their targets, too.
+rate is its target over its size. A document is taken floor(rate) times, and once more if the number
+drawn from its hash is among those that make up the remaining fraction of the source's words.
+
+Independent draws would leave small sources far from their targets, since one long document can be
+most of a source. So the numbers are walked in order, each taken if its documents still fit, and what
+is missing in the end is filled by one more if that comes nearer. There are ``NUMBERS`` of them, so
+a walk is short however many documents share a number. Documents are taken whole.
 
 A null text has no words and is never taken. Null is a source of its own, the last. Rows that repeat
-draw alike. All of it is DataFrame expressions; the sizes of sources are summed before any shuffle.
+draw alike. Columns of any name may stand beside text, source and doc_id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subpulse.llm.texts import WORD, documents
+from subpulse.sources.storage import stage
 
-LARGE = 500
+NUMBERS = 4096
 WEIGHTS = (5, 2, 1)
 
 
@@ -48,44 +53,63 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     return levels.select("source", "source_size", target.alias("target"))
 
 
-def with_taken(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
-    """Add to each document its source's size and target, ``copies`` (whole ones) and ``part_words``."""
-    t = targets.withColumnRenamed("source", "target_source")
-    joined = sized.join(t, F.col("source").eqNullSafe(F.col("target_source"))).drop("target_source")
+def number(size: Column, seed: int) -> Column:
+    """The number that a document of this size draws."""
+    return F.pmod(F.xxhash64("doc_id", size, F.lit(seed)), F.lit(NUMBERS)).cast("int")
+
+
+def fitting(sizes: Sequence[int], room: float) -> list[bool]:
+    """Which of ``sizes``, taken in order as long as they fit, come near to filling ``room``."""
+    taken = []
+    for size in sizes:
+        taken.append(size <= room)
+        room -= size if taken[-1] else 0
+    left_out = [(size, i) for i, size in enumerate(sizes) if not taken[i]]
+    if left_out and min(left_out)[0] - room < room:
+        taken[min(left_out)[1]] = True
+    return taken
+
+
+def source_rates(sized: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
+    """Size and target of each source of ``sized`` (doc_id, source, size), how often it is taken as a
+    whole (``copies``), and for each number whether its documents are taken once more (``drawn``)."""
+    drawn = sized.groupBy("source", number(F.col("size"), seed).alias("number")).agg(F.sum("size").alias("size"))
+    drawn = stage(drawn, "words-by-number")
+    targets = source_targets(drawn, weights, share, most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    fraction = rate - F.floor(rate)
-    draw = F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
-    large = F.col("size") * LARGE > F.col("source_size")
-    return joined.withColumns(
-        {
-            "copies": (F.floor(rate) + F.when(~large & (draw < fraction), 1).otherwise(0)).cast("int"),
-            "part_words": F.when(large, F.round(fraction * F.col("size"))).otherwise(0).cast("long"),
-        }
-    )
+    targets = targets.withColumn("copies", F.floor(rate).cast("int")).withColumnRenamed("source", "name")
+    room = F.col("target") - F.col("copies") * F.col("source_size")
+    numbers = drawn.join(targets, F.col("source").eqNullSafe(F.col("name"))).drop("name").withColumn("room", room)
+
+    def draw(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("number")
+        taken = [False] * NUMBERS
+        for at, fits in zip(rows["number"], fitting(rows["size"].tolist(), rows["room"].iloc[0])):
+            taken[at] = fits
+        return rows.iloc[:1][["source", "source_size", "target", "copies"]].assign(drawn=[taken])
+
+    schema = "source string, source_size long, target double, copies int, drawn array<boolean>"
+    # Stored, so that Spark knows its size when it chooses how to join the texts.
+    return stage(numbers.groupBy("source").applyInPandas(draw, schema), "source-rates")
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """The text up to the end of its n-th word and the white space after it."""
-    pieces = F.split(F.regexp_replace(text, r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    return F.array_join(F.slice(pieces, F.lit(1), n.cast("int")), "")
+def with_taken(docs: DataFrame, added: str, weights: Sequence[float] = WEIGHTS, share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
+    """Add a struct named ``added`` to the documents: size, source_size, target and times taken."""
+    rates = source_rates(docs.select("doc_id", "source", n_words("text").alias("size")), weights, share, most, seed)
+    joined = docs.join(rates.select(F.struct("*").alias(added)), F.col("source").eqNullSafe(F.col(f"{added}.source")))
+    rate, size = F.col(added), n_words("text")
+    times = rate["copies"] + F.element_at(rate["drawn"], number(size, seed) + 1).cast("int")
+    return joined.withColumn(added, F.struct(size.alias("size"), rate["source_size"], rate["target"], times.alias("times")))
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
-    """The mixed documents: a row of ``docs`` for each whole copy, and one for a part that is taken."""
-    sized = docs.withColumn("size", n_words("text"))
-    taken = with_taken(sized, source_targets(sized.select("source", "size"), weights, share, most), seed)
-    whole = F.array_repeat(F.lit(0).cast("long"), F.col("copies"))
-    part = F.when(F.col("part_words") > 0, F.array("part_words")).otherwise(F.array().cast("array<long>"))
-    copies = taken.where("size > 0").withColumn("cut", F.explode(F.concat(whole, part)))
-    text = F.when(F.col("cut") > 0, first_words(F.col("text"), F.col("cut"))).otherwise(F.col("text"))
-    mixed = copies.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast("long"))
-    return mixed.select(*docs.columns)
+    """The mixed documents: a row of ``docs`` for each time that one is taken."""
+    added = "mix" + "_" * max(map(len, docs.columns))
+    taken = with_taken(docs, added, weights, share, most, seed).where(F.col(added)["size"] > 0)
+    return taken.withColumn(added, F.explode(F.array_repeat(F.lit(0), F.col(added)["times"]))).drop(added)
 
 
 def mixed_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of 150 % of all words takes, with its source's target."""
-    sized = documents(spark, data_dir).select("doc_id", "source", n_words("text").alias("size"))
-    taken = F.col("copies") * F.col("size") + F.col("part_words")
-    return with_taken(sized, source_targets(sized)).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    taken = with_taken(documents(spark, data_dir).select("doc_id", "source", "text"), "mix")
+    return taken.select("doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.times") * F.col("mix.size")).alias("taken"))

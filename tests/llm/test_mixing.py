@@ -2,7 +2,7 @@
 
 import re
 
-from subpulse.llm.mixing import mix_documents, n_words, source_targets, with_taken
+from subpulse.llm.mixing import fitting, mix_documents, source_targets, with_taken
 
 
 def reshared(sizes, weights, share, most):
@@ -36,25 +36,37 @@ def test_targets_match_repeated_sharing(spark):
 
 def test_mix_comes_near_targets_and_repeats_exactly(spark):
     rows = [(i, "w " * (1 + i * 7 % 90), f"s{i % 7}", "en", 0, "x") for i in range(2000)]
-    rows += [(5000, "big " * 4000, "small", "en", 0, "x"), (5001, "one two", "small", None, 0, "x"), (5002, None, None, None, None, None), (5003, "", "s1", "en", 0, "x")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long, size_of string")
-    sized = docs.withColumn("size", n_words("text"))
-    taken = with_taken(sized, source_targets(sized)).collect()
+    rows += [(5000 + i, "big " * (3000 + i), "small", "en", 0, "x") for i in range(9)]
+    rows += [(6000, "one two", "small", None, 0, "x"), (6001, None, None, None, None, None), (6002, "", "s1", "en", 0, "x")]
+    # Extra columns whose names the mix itself uses.
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, target string, size long, mix string")
+    taken = with_taken(docs, "plan").select("doc_id", "source", "plan.*").collect()
     by_source = {}
     for r in taken:
-        words = r.copies * r.size + r.part_words
-        assert 0 <= words <= 2 * r.size
+        assert 0 <= r.times <= 2
         total = by_source.setdefault(r.source, [0, r.target])
-        total[0] += words
-    for words, target in by_source.values():
-        assert abs(words - target) <= 0.08 * target + 1
+        total[0] += r.times * r.size
+    # A source misses by half of its shortest document left out at most; those of "small" have 3000 words.
+    for source, (words, target) in by_source.items():
+        assert abs(words - target) <= (1504 if source == "small" else 45)
     mixed = mix_documents(docs)
     assert mixed.columns == docs.columns
-    words = sum(len(re.findall(r"[^\x20\x09-\x0D]+", r.text)) for r in mixed.collect())
-    assert words == sum(r.copies * r.size + r.part_words for r in taken)
+    whole = {r[0]: r for r in rows}
+    times = {}
+    for r in mixed.collect():
+        assert tuple(r) == whole[r.doc_id]
+        times[r.doc_id] = times.get(r.doc_id, 0) + 1
+    assert times == {r.doc_id: r.times for r in taken if r.times and r.size}
     assert sorted(mixed.collect(), key=str) == sorted(mix_documents(docs.repartition(5)).collect(), key=str)
 
 
+def test_fitting_skips_what_is_too_long_and_ends_nearest():
+    assert fitting([5, 9, 3, 4], 12) == [True, False, True, True]
+    assert fitting([5, 9, 3], 8) == [True, False, True]
+    assert fitting([10], 6) == [True] and fitting([10], 5) == [False]
+    assert fitting([4, 4], 0) == [False, False] and fitting([], 3) == []
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mix_documents(none).count() == 0
