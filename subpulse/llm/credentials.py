@@ -5,7 +5,11 @@ key id with its fixed prefix, a long run of hex digits. Others are only suspicio
 token, a client id, a service address. Those weak candidates are reported only when a complementary
 part stands within ``SCOPE`` characters in the same text: a secret next to an identifier or address,
 or the reverse. The parts of a text are joined on overlapping intervals, each part widened by the
-scope; a part is kept as soon as one partner is found, so no pairs are made.
+scope. In order of place, a part has a partner if one before it reaches near enough or the next one
+after it begins near enough, so each part meets its neighbours only, and no pairs are made.
+
+Arrays of matches are worked through in blocks: a list that grows match by match would be copied each
+time, and the time for a text with many matches would grow with their square.
 
 Spans are arrays of (start, kind, end) in code points, end exclusive, in order. A null or empty text
 has none. Rows are scanned alone and whole; repeated rows get equal spans. All of it is DataFrame
@@ -14,6 +18,8 @@ expressions, so no text leaves the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +27,7 @@ from subpulse.llm.texts import documents
 
 ASSIGNED_NAME = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 SCOPE = 200
+BLOCK = 128
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 # Kinds in the order in which spans with the same start are listed; the first three need no partner.
@@ -47,39 +54,83 @@ def long_enough(kind: int, found: Column) -> Column:
     return F.lit(True)
 
 
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def in_blocks(items: Column) -> Column:
+    """The items, a column or variable, in arrays of up to ``BLOCK``."""
+    starts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(BLOCK))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda at: F.slice(items, at, F.lit(BLOCK)))
+
+
+def running(items: Column, begin: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """What ``step(value, item)`` has made of ``begin`` before each of the items, a column or variable,
+    and after the last one."""
+
+    def along(items: Column, begin: Column, step: Callable[[Column, Column], Column]) -> Column:
+        state = F.struct(begin.alias("now"), F.array(begin).alias("all"))
+        return F.aggregate(items, state, lambda s, x: _next(s, step(s["now"], x)), lambda s: s["all"])
+
+    begins = lambda blocks: along(blocks, begin, lambda value, block: F.aggregate(block, value, step))
+    inner = lambda block, value: F.when(block.isNull(), F.array(value)).otherwise(F.slice(along(block, value, step), F.lit(1), F.size(block)))
+    return F.flatten(given(in_blocks(items), lambda blocks: F.zip_with(blocks, begins(blocks), inner)))
+
+
+def _next(state: Column, value: Column) -> Column:
+    return F.struct(value.alias("now"), F.concat(state["all"], F.array(value)).alias("all"))
+
+
 def matches(text: Column, kind: int) -> Column:
     """Spans of the leftmost, non-overlapping matches of a kind's pattern that hold enough."""
-    pattern = F.lit(PATTERNS[kind])
-    none = F.array().cast(SPANS)
+    found = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
     # The text before each match and the match itself give its place.
-    steps = F.zip_with(F.split(text, PATTERNS[kind], -1), F.regexp_extract_all(text, pattern, F.lit(0)), lambda gap, found: F.struct(F.length(gap).alias("gap"), found.alias("found")))
-    place = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    steps = F.zip_with(F.split(text, PATTERNS[kind], -1), found, lambda gap, x: F.struct(F.length(gap).alias("gap"), F.coalesce(F.length(x), F.lit(0)).alias("length"), (x.isNotNull() & long_enough(kind, x)).alias("held")))
+    ends = lambda steps: running(steps, F.lit(0), lambda at, x: at + x["gap"] + x["length"])
 
-    def step(done: Column, x: Column) -> Column:
-        start = done["at"] + x["gap"]
-        end = start + F.coalesce(F.length(x["found"]), F.lit(0))
-        span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
-        held = x["found"].isNotNull() & long_enough(kind, x["found"])
-        return F.struct(end.alias("at"), F.when(held, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+    def span(x: Column, at: Column) -> Column:
+        start = at + x["gap"]
+        return F.when(x["held"], F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + x["length"]).alias("end")))
 
-    return F.when(text.rlike(PATTERNS[kind]), F.aggregate(steps, place, step, lambda done: done["spans"])).otherwise(none)
+    return F.when(text.rlike(PATTERNS[kind]), given(steps, lambda steps: F.array_compact(F.zip_with(steps, ends(steps), span)))).otherwise(F.array().cast(SPANS))
 
 
 def linked(candidates: Column, partners: Column, scope: int) -> Column:
     """The candidates that lie within ``scope`` characters of a partner."""
-    near = lambda c: F.exists(partners, lambda p: (p["start"] <= c["end"] + scope) & (p["end"] >= c["start"] - scope))
-    return F.when(F.size(partners) > 0, F.filter(candidates, near)).otherwise(F.array().cast(SPANS))
+    marked = lambda spans, partner: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(partner).alias("partner"), s.alias("span")))
+    latest_end = lambda end, x: F.when(x["partner"], F.greatest(end, x["span"]["end"])).otherwise(end)
+    next_start = lambda start, x: F.when(x["partner"], x["start"]).otherwise(start)
+
+    def near(parts: Column) -> Column:
+        before = running(parts, F.lit(-scope - 1), latest_end)
+        # Worked out from behind: turned round, the first value belongs before the first part and is left out.
+        after = given(F.reverse(parts), lambda turned: F.slice(F.reverse(running(turned, F.lit(2**31 - 1), next_start)), F.lit(2), F.size(parts)))
+        ends = F.zip_with(parts, before, lambda x, end: F.struct(x.alias("part"), end.alias("before")))
+        reached = lambda x, start: (x["before"] >= x["part"]["start"] - scope) | (start - scope <= x["part"]["span"]["end"])
+        return F.zip_with(ends, after, lambda x, start: F.when(~x["part"]["partner"] & reached(x, start), x["part"]["span"]))
+
+    parts = F.sort_array(F.concat(marked(candidates, False), marked(partners, True)))
+    return F.when((F.size(partners) > 0) & (F.size(candidates) > 0), F.array_compact(given(parts, near))).otherwise(F.array().cast(SPANS))
+
+
+def found_spans(text: Column, scope: int = SCOPE) -> Column:
+    """A struct of ``base`` (secrets by themselves) and ``linked`` (weak parts with a partner)."""
+    text = F.coalesce(text, F.lit(""))
+
+    def spans(found: Column) -> Column:
+        all_of = lambda kinds: F.concat(*[found[KINDS[k]] for k in kinds])
+        weak_secrets = linked(found["bare"], all_of(PARTNER_KINDS), scope)
+        weak_partners = linked(all_of((CLIENT, ENDPOINT)), all_of(SECRET_KINDS), scope)
+        return F.struct(F.sort_array(all_of((ASSIGN, ACCESS, HEX))).alias("base"), F.sort_array(F.concat(weak_secrets, weak_partners)).alias("linked"))
+
+    return given(F.struct(*[matches(text, k).alias(KINDS[k]) for k in range(len(KINDS))]), spans)
 
 
 def with_spans(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     """Add ``base_spans`` (secrets by themselves) and ``linked_spans`` (weak parts with a partner)."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.withColumn("_found", F.struct(*[matches(text, k).alias(KINDS[k]) for k in range(len(KINDS))]))
-    all_of = lambda kinds: F.concat(*[F.col("_found")[KINDS[k]] for k in kinds])
-    weak_secrets = linked(F.col("_found")["bare"], all_of(PARTNER_KINDS), scope)
-    weak_partners = linked(all_of((CLIENT, ENDPOINT)), all_of(SECRET_KINDS), scope)
-    spans = {"base_spans": F.sort_array(all_of((ASSIGN, ACCESS, HEX))), "linked_spans": F.sort_array(F.concat(weak_secrets, weak_partners))}
-    return found.withColumns(spans).drop("_found")
+    found = docs.withColumn("_found", found_spans(F.col("text"), scope))
+    return found.withColumns({"base_spans": F.col("_found")["base"], "linked_spans": F.col("_found")["linked"]}).drop("_found")
 
 
 def listed(spans: Column) -> Column:
@@ -90,24 +141,28 @@ def listed(spans: Column) -> Column:
 
 def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     """The text with each stretch that sorted spans cover replaced by ``mask``."""
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    covered = running(spans, F.lit(0), lambda end, s: F.greatest(end, s["end"]))
+    # Each gap runs from what is covered so far to the next span; the last one to the end of the text.
+    gaps = F.zip_with(covered, spans, lambda at, s: F.struct(at.alias("at"), F.coalesce(s["start"], F.length(text)).alias("to")))
+    gaps = F.filter(gaps, lambda g: g["to"] >= g["at"])
 
-    def step(done: Column, s: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        parts = F.when(s["start"] >= done["at"], F.concat(done["parts"], F.array(gap, F.lit(mask)))).otherwise(done["parts"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), parts.alias("parts"))
+    def stretch(block: Column) -> Column:
+        first, last = F.element_at(block, 1)["at"], F.element_at(block, -1)["to"]
+        cut = lambda part: F.transform(block, lambda g: F.substring(part, g["at"] - first + 1, g["to"] - g["at"]))
+        return F.array_join(given(F.substring(text, first + 1, last - first), cut), mask)
 
-    rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, F.array_join(given(gaps, lambda gaps: F.transform(in_blocks(gaps), stretch)), mask)).otherwise(text)
 
 
 def mask_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     """The documents with every secret and linked part masked; other texts stay as they are."""
-    spans = F.sort_array(F.concat("base_spans", "linked_spans"))
-    clean = with_spans(docs, scope).withColumn("text", masked(F.col("text"), spans))
+    added = "spans" + "_" * max(map(len, docs.columns))
+    found = docs.withColumn(added, given(found_spans(F.col("text"), scope), lambda found: F.sort_array(F.concat(found["base"], found["linked"]))))
+    any_found = F.size(added) > 0
+    clean = found.withColumn("text", given(F.col(added), lambda spans: masked(F.col("text"), spans)))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return clean.select(*docs.columns)
+        clean = clean.withColumn("n_chars", F.when(any_found, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return clean.drop(added)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
