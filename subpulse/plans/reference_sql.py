@@ -611,6 +611,60 @@ SELECT user_id, min(o_ts) AS session_start, max(o_ts) AS session_end, count(*) A
        min((o_ts, page)) FILTER (page IS NOT NULL)[2] AS entry_page, max((o_ts, page)) FILTER (page IS NOT NULL)[2] AS exit_page
 FROM visits GROUP BY user_id, visit""")
 
+PURCHASE_REFUND_LEDGER = _q(
+    EVENTS,
+    """SELECT event_id, user_id, o_ts, currency, amount, n_refunds, refunded, n_other_currency,
+              CASE WHEN NOT isnan(amount) THEN refunded > 0 AND round(refunded, 2) > round(amount, 2) END AS over_refunded
+       FROM (SELECT p.event_id, p.user_id, p.o_ts, p.currency, p.amount, count(r.event_id) AS n_refunds,
+                    coalesce(sum(r.amount) FILTER (WHERE r.currency = p.currency AND NOT isnan(r.amount)), 0) AS refunded,
+                    count(r.event_id) FILTER (WHERE r.currency <> p.currency) AS n_other_currency
+             FROM (SELECT *, row_number() OVER (PARTITION BY event_id, user_id ORDER BY o_ts) AS place FROM ev WHERE event_type = 'purchase') p
+             LEFT JOIN (SELECT * FROM ev WHERE event_type = 'refund') r
+               ON r.refers_to_event_id = p.event_id AND r.user_id = p.user_id AND p.place = 1
+             GROUP BY 1, 2, 3, 4, 5)""",
+)
+PURCHASE_FUNNEL = _q(
+    EVENTS + "," + CHANNELS,
+    """, a AS (SELECT user_id, o_ts FROM ev WHERE split_part(page, '?', 1) = '/pricing'),
+       b AS (SELECT user_id, o_ts FROM ev WHERE split_part(page, '?', 1) = '/checkout'),
+       c AS (SELECT user_id, o_ts FROM ev WHERE event_type = 'purchase'),
+       ab AS (SELECT user_id, a.o_ts AS begun, b.o_ts FROM a JOIN b USING (user_id) WHERE b.o_ts > a.o_ts AND b.o_ts <= a.o_ts + INTERVAL 168 HOUR),
+       abc AS (SELECT user_id FROM ab JOIN c USING (user_id) WHERE c.o_ts > ab.o_ts AND c.o_ts <= ab.begun + INTERVAL 168 HOUR),
+       n AS (SELECT coalesce(channel, 'unknown') AS channel, count(*) AS n1,
+                    count(*) FILTER (WHERE user_id IN (SELECT user_id FROM ab)) AS n2,
+                    count(*) FILTER (WHERE user_id IN (SELECT user_id FROM abc)) AS n3
+             FROM (SELECT DISTINCT user_id FROM a) LEFT JOIN channels USING (user_id) GROUP BY 1)
+       SELECT channel, 1 AS step, 'pricing' AS step_name, n1 AS users, CAST(NULL AS DOUBLE) AS conversion FROM n
+       UNION ALL SELECT channel, 2, 'checkout', n2, n2 / n1 FROM n
+       UNION ALL SELECT channel, 3, 'purchase', n3, CASE WHEN n2 > 0 THEN n3 / n2 END FROM n""",
+)
+# Counted day by day: each day of a billing period earns the same share of its price.
+DEFERRED_REVENUE_MONTHLY = f"""
+WITH latest AS ({SUBSCRIPTION_LATEST_STATE}),
+terms AS (
+  SELECT subscription_id, currency, price, start_date, end_date, CASE WHEN plan_id LIKE '%\\_yearly' ESCAPE '\\' THEN 12 ELSE 1 END AS months
+  FROM latest WHERE price IS NOT NULL AND NOT isnan(price) AND start_date <= {CAL_END} AND status IS DISTINCT FROM 'trial'
+),
+counted AS (SELECT *, unnest(generate_series(0, datediff('month', start_date, {CAL_END}) // months)) AS n FROM terms),
+periods AS (
+  SELECT currency, price, CAST(start_date + to_months(CAST(n * months AS INTEGER)) AS DATE) AS begun,
+         CAST(start_date + to_months(CAST((n + 1) * months AS INTEGER)) AS DATE) AS until, end_date
+  FROM counted
+),
+days AS (
+  SELECT currency, begun, price / (until - begun) AS part, CASE WHEN d = begun THEN price ELSE 0 END AS bill, CAST(d AS DATE) AS day
+  FROM periods, unnest(generate_series(begun, until - 1, INTERVAL 1 DAY)) AS t(d)
+  WHERE begun <= end_date AND d <= {CAL_END}
+)
+SELECT month, currency,
+       sum(CASE WHEN day >= month THEN bill ELSE 0 END) AS billed,
+       sum(CASE WHEN day >= month THEN part ELSE 0 END) AS earned,
+       sum(bill) - sum(part) AS deferred
+FROM (SELECT CAST(m AS DATE) AS month FROM generate_series({CAL_START}, {CAL_END}, INTERVAL 1 MONTH) AS g(m))
+JOIN days ON day < month + INTERVAL 1 MONTH
+GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
     "clean_events": CLEAN_EVENTS,
     "clean_subscriptions": CLEAN_SUBSCRIPTIONS,
@@ -663,4 +717,7 @@ REFERENCE_SQL = {
     "revenue_by_plan_monthly": REVENUE_BY_PLAN_MONTHLY,
     "cac_payback_by_cohort": CAC_PAYBACK_BY_COHORT,
     "user_sessions": USER_SESSIONS,
+    "purchase_refund_ledger": PURCHASE_REFUND_LEDGER,
+    "purchase_funnel": PURCHASE_FUNNEL,
+    "deferred_revenue_monthly": DEFERRED_REVENUE_MONTHLY,
 }

@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subpulse.operators import acquisition, attribution, cleaning, engagement, models, quality, revenue, sessions, sketches, subscriptions
+from subpulse.functions.dates import DateWindow
+from subpulse.operators import acquisition, attribution, cleaning, comparison, engagement, funnel, models, quality, revenue, sessions, settlement, sketches, subscriptions
 from subpulse.plans.layers import Layers, Period
 from subpulse.sources.storage import stage
 
@@ -352,4 +353,27 @@ def approx_distinct_payers_by_channel(spark: SparkSession, data_dir: str, period
     return sketches.approx_payers_by_channel(lay.events, lay.channels, lay.window)
 
 
+def purchase_refund_ledger(spark: SparkSession, data_dir: str, period: Period = Period()) -> DataFrame:
+    """Each purchase with its refunds, to find money returned twice or beyond the price paid."""
+    return settlement.refund_ledger(_layers(spark, data_dir, period).events)
+
+
+def deferred_revenue_monthly(spark: SparkSession, data_dir: str, period: Period = Period()) -> DataFrame:
+    """Subscription money billed and earned each month, and what is still owed as service."""
+    latest = subscriptions.latest_state(_layers(spark, data_dir, period).subscriptions)
+    return settlement.deferred_revenue(latest, *period.calendar)
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str, period: Period = Period(), hours: int = 168) -> DataFrame:
+    """Users per channel on the way from the pricing page through checkout to a purchase."""
+    lay = _layers(spark, data_dir, period, share_events=False)
+    return funnel.funnel(lay.events, lay.channels, funnel.purchase_steps(), hours)
+
+
+def period_comparison(spark: SparkSession, data_dir: str, days: DateWindow = DateWindow("2026-02-15", 27)) -> DataFrame:
+    """Key figures of ``days`` beside those of the equally long period before."""
+    lay = Layers(spark, data_dir, None)
+    return comparison.compare_periods(lay.events, lay.gross, lay.net, lay.spend, days)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession"}]
