@@ -7,7 +7,8 @@ Separators within a number are kept and make no difference.
 
 Replaced are e-mail addresses (the part before the @), telephone numbers, payment card numbers that
 pass the Luhn check, dates that exist (1900 to 2099), IPv4 addresses with octets up to 255, and
-social security numbers in assigned ranges. Numbers that fail their check stay as they are.
+social security numbers in assigned ranges. Numbers that fail their check stay as they are. The case
+of a mail address makes no difference; its pseudonym is in lower case.
 
 Other numbers may stand right beside a card number, such as an expiry date. So card numbers are first
 looked for in their usual groups (unbroken, 4-4-4-4, 4-6-5) at every place where a number starts. In
@@ -151,6 +152,17 @@ def new_address(value: Column, key: str) -> Column:
     return F.concat_ws(".", *[F.floor(moved[half] / size) % 256 for half in ("left", "right") for size in (256, 1)])
 
 
+def new_social(value: Column, key: str) -> Column:
+    """Permute the assigned numbers: areas 001 to 899 but 666, groups from 01 and serials from 0001."""
+    digits = only_digits(value)
+    part = lambda start, length: F.substring(digits, start, length).cast("long")
+    area = part(1, 3) - F.when(part(1, 3) > 666, 2).otherwise(1)
+    moved = feistel(area, (part(4, 2) - 1) * 9999 + part(6, 4) - 1, (898, 99 * 9999), key)
+    area = moved["left"] + F.when(moved["left"] >= 665, 2).otherwise(1)
+    new = [(area, 3), (F.floor(moved["right"] / 9999) + 1, 2), (moved["right"] % 9999 + 1, 4)]
+    return written_like(value, F.concat(*[F.lpad(x.cast("string"), length, "0") for x, length in new]))
+
+
 def valid(kind: str, value: Column) -> Column:
     if kind == "card":
         digits = only_digits(value)
@@ -175,13 +187,14 @@ def kind_of(value: Column) -> Column:
 
 def pseudonym(found: Column, key: str) -> Column:
     value, kind = found["value"], found["kind"]
-    local = F.substring_index(value, "@", 1)
+    local = F.lower(F.substring_index(value, "@", 1))
     return (
         F.when(kind.isNull(), value)
         .when(kind == "email", F.concat(feistel_text(local, key), F.substring(value, F.length(local) + 1, F.length(value))))
         .when(kind == "address", new_address(value, key))
         .when(kind == "date", new_date(value, key))
         .when(kind == "card", new_card(value, key))
+        .when(kind == "social", new_social(value, key))
         .otherwise(written_like(value, feistel_text(only_digits(value), key)))
     )
 

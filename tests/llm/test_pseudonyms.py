@@ -78,3 +78,15 @@ def test_dates_stay_linked_across_formats(spark):
     new = dt.date.fromisoformat(got[0])
     assert got[0] != texts[0] and got[1:4] == [f"{new:%d.%m.%Y}", f"am {new:%d.%m.%Y}.", f"{new:%d/%m/%Y}"]
     assert got[4] == f"{new:%m/%d/%Y}" and got[5:] == texts[5:]
+
+
+def test_social_security_numbers_stay_assigned_and_mail_case_is_no_matter(spark):
+    # Numbers and addresses made up for the test.
+    numbers = [f"{a:03}-{g:02}-{n:04}" for a in (1, 665, 667, 899) for g in (1, 50, 99) for n in [1, 9999, *range(100, 140)]]
+    texts = [*numbers, "John.Doe@example.org", "john.doe@example.org"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = [r.text for r in pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    social = new[: len(numbers)]
+    assert len(set(social)) == len(numbers) and social != numbers
+    assert all(re.fullmatch(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}", s) for s in social)
+    assert new[-1] == new[-2] != texts[-1]
