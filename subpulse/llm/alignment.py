@@ -5,7 +5,8 @@ and the tokens since the last such place form a group. How good a link is shows
 partners of a token of the second tokenizer, the best is the one it is linked with most often.
 
 1. Texts are aligned in runs of about 1 MB. Words repeat, so a worker keeps the alignment of those
-   it has met; neither tokenizer joins characters across the start of white space.
+   it has met. Words start with white space; where the second vocabulary joins some of it to the
+   character before, as in the piece ``;\\r``, the word goes on.
 2. Each run counts its distinct pairs of ids and writes them as compressed parts, sorted by the second
    tokenizer's id and dealt by it, so a very frequent token costs one entry for each run and partner.
 3. The parts of all runs with the same ids are merged with a heap. When a pair has passed, its count
@@ -34,7 +35,7 @@ from pyspark.sql.types import LongType, StructType
 
 from subpulse.llm.byte_pairs import collect_new, independent_spans
 from subpulse.llm.remembered import Remembered, sums_by_text
-from subpulse.llm.texts import documents, hash_words, in_chunks, map_texts, remember
+from subpulse.llm.texts import WHITE_SPACE, Words, documents, hash_words, in_chunks, map_texts, remember
 from subpulse.sources.storage import stage
 
 FIRST_FILE, SECOND_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -85,12 +86,19 @@ class Aligner:
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace(SPACE, " ").encode() for i, piece in enumerate(pieces)]
         self.b_sizes = np.array([len(x) for x in self.b_bytes])
         self.space = self.second.piece_to_id(SPACE)
+        self.joined = WHITE_SPACE & np.isin(np.arange(256), [ord(c) for piece in pieces for c in piece[1:]])
         self._forget()
 
     def _forget(self) -> None:
         """For each word: its tokens in either vocabulary and whether they don't spell it; its pairs; its groups as text."""
         self.known = Remembered(np.int32, np.int64, np.uint8)
 
+    def _words(self, texts: pa.Array) -> Words:
+        """Spans that no token of either vocabulary crosses."""
+        spans = independent_spans(texts, within_words=False)
+        start = spans.start[~self.joined[spans.data[spans.start]]]
+        return Words(spans.data, spans.text_at, start, np.append(start, len(spans.data))[1:], np.searchsorted(start, spans.text_at))
+
     def _second_ids(self, words: list[str]) -> list[list[int]]:
         """The second tokenizer puts a space before each text; the words have their own or need none."""
         found = self.second.encode([w[1:] if w[0] == " " else w for w in words], num_threads=1)
@@ -136,7 +144,7 @@ class Aligner:
         spaced = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", pc.binary_join_element_wise(" ", texts, ""))
         batch = pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "text": spaced})
         for part in in_chunks(iter([batch])):
-            spans = independent_spans(part["text"], within_words=False)
+            spans = self._words(part["text"])
             hashes, first, which = np.unique(hash_words(spans), return_index=True, return_inverse=True)
             new = collect_new(spans, hashes, first, self.known.unknown(hashes))
             if new:

@@ -60,6 +60,17 @@ def test_alignment_and_counts_equal_a_plain_version(spark, tokenizers):
     assert {r.doc_id: r.groups for r in alignment.align_documents(docs).collect()} == {i: x[2] for i, x in expected.items()}
 
 
+def test_carriage_returns_join_the_character_before(tokenizers):
+    import pyarrow as pa
+
+    draw = random.Random(3)
+    # Made-up lines that end in a carriage return, alone or with a line feed.
+    texts = ["".join(draw.choice(["a;", "{", " ", "\r", "\r\n", "\n", "\t", "the", ").", "\x0c", "中"]) for _ in range(draw.randrange(1, 12))) for _ in range(500)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(len(texts)), pa.int64()), "text": texts})
+    found = [(*map(int, n), group) for _, n_tokens, _, _, groups in tokenizers.align(batch) for n, group in zip(n_tokens, groups)]
+    assert found == [plain_alignment(tokenizers, text)[:3] for text in texts]
+
+
 def test_no_documents_and_only_empty_ones(spark):
     docs = spark.createDataFrame([(1, None), (1, "")], "doc_id long, text string")
     for rows, n in ((docs.limit(0), 0), (docs, 2)):
