@@ -103,7 +103,10 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 columns |= {"vec_id": np.concatenate([x for x, _ in found]), "score": np.concatenate([x for _, x in found])}
                 yield pa.RecordBatch.from_pydict({c: pa.array(v, pa.int64()) for c, v in columns.items()})
 
-    pairs = blocks.join(asked, ["dims", "group"]).select("dims", "ids", "block", "query_ids", "query_block")
+    # Spark judges the queries by their size before they are copied, so it must not broadcast them. Few
+    # bytes mean much work here, so the groups are not gathered in fewer tasks either.
+    dealt = lambda rows: rows.repartition(groups, "dims", "group")
+    pairs = dealt(blocks).join(dealt(asked).hint("merge"), ["dims", "group"]).select("dims", "ids", "block", "query_ids", "query_block")
     found = pairs.mapInArrow(run, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from subpulse.llm.topk import nearest_embeddings
+from subpulse.llm.topk import nearest_embeddings, search
 
 
 def test_search_matches_every_pair(spark, scratch):
@@ -23,3 +23,10 @@ def test_search_matches_every_pair(spark, scratch):
             want += [(q, r + 1, i, -s) for r, (s, i) in enumerate(scores[:10])]
     got = [tuple(r) for r in nearest_embeddings(spark, scratch).select("query_id", "rank", "vec_id", "score").collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_copies_of_the_queries_are_not_broadcast(spark):
+    vectors = spark.range(300).selectExpr("id as vec_id", "array(id, 300 - id) as vector")
+    found = search(vectors, vectors.where("vec_id % 100 = 0"))
+    assert len(found.collect()) == 30
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
