@@ -115,7 +115,10 @@ def block_pairs(vectors: DataFrame, anchors: DataFrame) -> DataFrame:
     asked = anchors.withColumn("column", dealt(columns)).withColumn("row", every(rows))
     for name in anchors.columns[1:]:
         asked = asked.withColumnRenamed(name, f"anchor_{name}")
-    return own.join(asked, ["dims", "row", "column"]).drop("row", "column")
+    # Spark judges the anchors by their size before they are copied, so it must not broadcast them. Few
+    # bytes mean much work here, so the grid is not gathered in fewer tasks either.
+    keys = ["dims", "row", "column"]
+    return own.repartition(tasks, *keys).join(asked.repartition(tasks, *keys).hint("merge"), keys).drop("row", "column")
 
 
 def read_block(row: dict, prefix: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray]:

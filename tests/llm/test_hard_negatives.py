@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from subpulse.llm import hard_negatives
-from subpulse.llm.hard_negatives import inner_products, labelled_vectors, mine
+from subpulse.llm.hard_negatives import block_pairs, inner_products, labelled_vectors, mine, packed
 
 SCHEMA = "vec_id long, label int, embedding array<float>, vector string"
 
@@ -46,3 +46,10 @@ def test_no_vectors_and_no_positives(spark):
     vectors = labelled_vectors(spark.createDataFrame([(1, 1, [1.0], None), (2, 2, [0.5], None)], SCHEMA), 10)
     assert mine(vectors, vectors).count() == 0
     assert mine(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_copies_of_the_anchors_are_not_broadcast(spark):
+    vectors = spark.range(300).selectExpr("id as vec_id", "id % 3 as label", "array(id, 300 - id) as vector")
+    pairs = block_pairs(packed(vectors, 50), packed(vectors.where("vec_id % 100 = 0").distinct(), 4))
+    assert pairs.collect()
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
