@@ -34,17 +34,19 @@ def encode(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
     for k in range(len(COUNTS) - 2, -1, -1):
         count = np.minimum(np.int32(COUNTS[k]), ends - here)
         if widest > WIDTHS[k]:
-            next_wide = np.where(values >> np.uint64(WIDTHS[k]) > 0, here, np.int32(n))
+            next_wide = np.where(values >= np.uint64(1 << int(WIDTHS[k])), here, np.int32(n))
             next_wide = np.minimum.accumulate(next_wide[::-1])[::-1]
             fits = np.flatnonzero(next_wide - here >= count)
             take[fits], layout[fits] = count[fits], k
         else:
             take, layout = count, np.full(n, k, np.int8)
-    step, starts, i = take.tolist(), [], 0
-    while i < n:
-        starts.append(i)
-        i += step[i]
-    starts = np.array(starts, np.int64)
+    # Blocks start words of their own, so all blocks go from word to word together.
+    begins, at = np.zeros(n, bool), np.cumsum(sizes) - sizes
+    while len(at):
+        begins[at] = True
+        after = at + take[at]
+        at = after[after < ends[at]]
+    starts = np.flatnonzero(begins)
     words = layout[starts].astype(np.uint64) << np.uint64(60)
     padded = np.append(values, np.zeros(COUNTS[0], np.uint64))
     for k, (count, width) in enumerate(zip(COUNTS, WIDTHS)):

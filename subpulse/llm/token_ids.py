@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ import pyarrow as pa
 from subpulse.llm.texts import find_words, hash_words, remember
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-MOST_WORDS = 600_000
+MOST_WORDS = 1_500_000
+MOST_PIECES = 300_000
 GROUP = 1000
 # Below this character, lower case is the same for any library and no two characters combine.
 FIRST_SPECIAL = "\u0130"
@@ -38,12 +40,14 @@ class WordEncoder:
     def __init__(self, path: str, end_id: int = 1, most_words: int = MOST_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import regex
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         stated = json.loads(self.tokenizer.to_str())
         self.cut = regex.compile(stated["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.markers = regex.compile("|".join(regex.escape(x["content"]) for x in stated["added_tokens"]) or "(?!)").search
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {c: spell(chr(c))[0][0] for c in range(ord(FIRST_SPECIAL))}
         self.end_id, self.most_words = end_id, most_words
         self._forget()
 
@@ -52,14 +56,17 @@ class WordEncoder:
         self.hashes, self.at, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.pool = np.array([self.end_id], np.uint32)
 
-    def _pieces(self, word: str) -> list[str]:
-        if max(word) >= FIRST_SPECIAL or self.markers(word):
-            return [word]
-        return self.cut(word.lower())
-
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        known, cut = self.pieces, [self._pieces(w) for w in words]
-        new = sorted({p for pieces in cut for p in pieces if p not in known})
+        known, marked = self.pieces, self.markers(" ".join(words))
+        plain = lambda text: (text.isascii() or max(text) < FIRST_SPECIAL) and not (marked and self.markers(text))
+        cut = [self.cut(w.lower()) if plain(w) else [w] for w in words]
+        new, merge, spelling = [], self.tokenizer.model.tokenize, self.spelling
+        for piece in {p for pieces in cut for p in pieces if p not in known}:
+            if plain(piece):
+                # Such a piece is normalised and cut already; only the vocabulary's merges are left to do.
+                known[piece] = array("I", [t.id for t in merge(piece.translate(spelling))]).tobytes()
+            else:
+                new.append(piece)
         groups = [new[i : i + GROUP] for i in range(0, len(new), GROUP)]
         for group, encoding in zip(groups, self.tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)):
             ids = np.array(encoding.ids, "<u4").tobytes()
@@ -80,8 +87,10 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts on end, and how many each text has."""
-        if len(self.hashes) > self.most_words or len(self.pieces) > self.most_words:
+        if len(self.hashes) > self.most_words:
             self._forget()
+        if len(self.pieces) > MOST_PIECES:
+            self.pieces = {}
         words = find_words(texts)
         distinct, first, which = np.unique(hash_words(words), return_index=True, return_inverse=True)
         new = self._unknown(distinct)
