@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from subpulse.plans.compare import diff_rows
-from subpulse.sources import readers, storage
+from subpulse.sources import readers, schemas, storage
 
 
 def test_rates_csv_with_bom_and_crlf(spark, scratch):
@@ -66,3 +66,11 @@ def test_upsert_updates_and_inserts(spark):
     assert sorted(tuple(r) for r in twice.collect()) == [("u1", 1.0), ("u2", 20.0), ("u3", 3.0)]
     assert storage.duplicate_keys(twice, ["k"]).count() == 0
     assert storage.duplicate_keys(new.unionByName(new), ["k"]).where(F.col("n_rows") == 2).count() == 2
+
+
+def test_single_partitions_are_read_without_the_others(spark, scratch):
+    rows = [("a", "x", dt.date(2026, 1, d), float(d)) for d in (1, 2, 3)]
+    storage.replace_partitions(spark.createDataFrame(rows, schemas.LTV), f"{scratch}/ltv", "event_date")
+    some = readers.read_partitions(spark, f"{scratch}/ltv", schemas.LTV, "event_date", [dt.date(2026, 1, 2), dt.date(2026, 1, 9)])
+    assert [tuple(r) for r in some.collect()] == [rows[1]] and len(some.inputFiles()) == 1
+    assert readers.read_partitions(spark, f"{scratch}/none", schemas.LTV, "event_date", [None]).collect() == []
