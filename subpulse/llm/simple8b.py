@@ -28,18 +28,23 @@ def encode(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
     """Code lists that lie on end in ``values``; gives the words and each block's first word."""
     n = len(values)
     sizes, _ = block_sizes(lengths)
-    ends, here = np.repeat(np.cumsum(sizes), sizes).astype(np.int32), np.arange(n, dtype=np.int32)
-    take, layout = np.ones(n, np.int32), np.full(n, len(COUNTS) - 1, np.int8)
-    widest = int(values.max()).bit_length() if n else 0
+    ends = np.repeat(np.cumsum(sizes), sizes)
+    # The first layout that is wide enough for each value; zeros between the blocks fit any.
+    at = np.arange(n) + np.repeat(np.arange(len(sizes)) * COUNTS[0], sizes)
+    need = np.zeros(n, np.uint8)
+    for width in WIDTHS[:-1]:
+        need += values >= np.uint64(1 << int(width))
+    most = np.zeros(n + (len(sizes) + 1) * COUNTS[0], np.uint8)
+    most[at] = need
+    # A word takes the layout of the longest run from its first value on that is narrow enough.
+    layout, span = np.full(len(most), len(COUNTS) - 1, np.uint8), 1
     for k in range(len(COUNTS) - 2, -1, -1):
-        count = np.minimum(np.int32(COUNTS[k]), ends - here)
-        if widest > WIDTHS[k]:
-            next_wide = np.where(values >= np.uint64(1 << int(WIDTHS[k])), here, np.int32(n))
-            next_wide = np.minimum.accumulate(next_wide[::-1])[::-1]
-            fits = np.flatnonzero(next_wide - here >= count)
-            take[fits], layout[fits] = count[fits], k
-        else:
-            take, layout = count, np.full(n, k, np.int8)
+        while 2 * span <= COUNTS[k]:
+            most, span = np.maximum(most[:-span], most[span:]), 2 * span
+        run = np.maximum(most[: len(most) - COUNTS[k] + span], most[COUNTS[k] - span :])
+        np.copyto(layout[: len(run)], k, where=run <= k)
+    layout = layout[at]
+    take = np.minimum(COUNTS[layout], ends - np.arange(n))
     # Blocks start words of their own, so all blocks go from word to word together.
     begins, at = np.zeros(n, bool), np.cumsum(sizes) - sizes
     while len(at):
@@ -51,10 +56,9 @@ def encode(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
     padded = np.append(values, np.zeros(COUNTS[0], np.uint64))
     for k, (count, width) in enumerate(zip(COUNTS, WIDTHS)):
         rows = np.flatnonzero(layout[starts] == k)
-        if len(rows):
-            at = starts[rows, None] + np.arange(count)
-            held = np.where(at < ends[starts[rows], None], padded[at], np.uint64(0))
-            words[rows] |= np.bitwise_or.reduce(held << (np.arange(count) * width).astype(np.uint64), axis=1)
+        at, stop = starts[rows], ends[starts[rows]]
+        for i in range(count if len(rows) else 0):
+            words[rows] |= np.where(at + i < stop, padded[at + i], np.uint64(0)) << np.uint64(i * width)
     return words, np.searchsorted(starts, np.cumsum(sizes) - sizes)
 
 

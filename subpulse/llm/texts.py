@@ -74,6 +74,7 @@ def trimmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield batch
         del batch
+        pa.default_memory_pool().release_unused()
         if trim:
             trim(0)
 

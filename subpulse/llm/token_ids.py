@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         stated = json.loads(self.tokenizer.to_str())
-        self.cut = regex.compile(stated["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.cut = regex.compile(f'(?:{stated["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]})| ').findall
         self.markers = regex.compile("|".join(regex.escape(x["content"]) for x in stated["added_tokens"]) or "(?!)").search
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = {c: spell(chr(c))[0][0] for c in range(ord(FIRST_SPECIAL))}
@@ -52,45 +53,54 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.pieces: dict[str, bytes] = {}
-        self.hashes, self.at, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.pieces: dict[str, bytes] = {" ": b""}
+        self.hashes, self.at, self.size = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.uint32)
         self.pool = np.array([self.end_id], np.uint32)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words on end, and how many each has."""
         known, marked = self.pieces, self.markers(" ".join(words))
-        plain = lambda text: (text.isascii() or max(text) < FIRST_SPECIAL) and not (marked and self.markers(text))
-        cut = [self.cut(w.lower()) if plain(w) else [w] for w in words]
-        new, merge, spelling = [], self.tokenizer.model.tokenize, self.spelling
-        for piece in {p for pieces in cut for p in pieces if p not in known}:
-            if plain(piece):
-                # Such a piece is normalised and cut already; only the vocabulary's merges are left to do.
-                known[piece] = array("I", [t.id for t in merge(piece.translate(spelling))]).tobytes()
-            else:
-                new.append(piece)
-        groups = [new[i : i + GROUP] for i in range(0, len(new), GROUP)]
+        special = [i for i, w in enumerate(words) if not (w.isascii() or max(w) < FIRST_SPECIAL) or marked and self.markers(w)]
+        plain, whole = words.copy() if special else words, [words[i] for i in special]
+        for i in special:
+            plain[i] = ""
+        # All other words are normalised by lower case alone, and cut at once. A blank ends each word.
+        pieces = self.cut(" ".join([*plain, ""]).lower())
+        merge, spelling = self.tokenizer.model.tokenize, self.spelling
+        for piece in set(pieces).difference(known):
+            # Only the vocabulary's merges are left to do.
+            known[piece] = array("I", [t.id for t in merge(piece.translate(spelling))]).tobytes()
+        ids = [known[p] for p in pieces]
+        ends = np.flatnonzero(np.fromiter(map(" ".__eq__, pieces), bool, len(pieces)))
+        for i, found in zip(ends[special].tolist(), self._encode_whole(whole)):
+            ids[i] = found
+        sizes = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)[ends]
+        return np.frombuffer(b"".join(ids), "<u4"), np.diff(sizes, prepend=0)
+
+    def _encode_whole(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of words that take all steps of the tokenizer."""
+        groups = [words[i : i + GROUP] for i in range(0, len(words), GROUP)]
         for group, encoding in zip(groups, self.tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)):
             ids = np.array(encoding.ids, "<u4").tobytes()
             counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group))
             ends = (4 * np.cumsum(counts)).tolist()
-            known.update((p, ids[a:b]) for p, a, b in zip(group, [0, *ends], ends))
-        return [b"".join([known[p] for p in pieces]) for pieces in cut]
+            yield from (ids[a:b] for a, b in zip([0, *ends], ends))
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Add words that aren't known yet; ``hashes`` are sorted."""
-        ids = self._encode_words(words)
-        sizes = np.array([len(x) // 4 for x in ids], np.int64)
+        ids, sizes = self._encode_words(words)
         place = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, place, hashes)
         self.at = np.insert(self.at, place, len(self.pool) + np.cumsum(sizes) - sizes)
         self.size = np.insert(self.size, place, sizes)
-        self.pool = np.append(self.pool, np.frombuffer(b"".join(ids), "<u4"))
+        self.pool = np.append(self.pool, ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts on end, and how many each text has."""
         if len(self.hashes) > self.most_words:
             self._forget()
         if len(self.pieces) > MOST_PIECES:
-            self.pieces = {}
+            self.pieces = {" ": b""}
         words = find_words(texts)
         distinct, first, which = np.unique(hash_words(words), return_index=True, return_inverse=True)
         new = self._unknown(distinct)
@@ -100,7 +110,7 @@ class WordEncoder:
             self._learn(distinct[new], [data[a:b].decode("utf-8") for a, b in spans])
         place = np.searchsorted(self.hashes, distinct)[which]
         # Each text's end id follows its last word.
-        at, size = np.insert(self.at[place], words.first[1:], 0), np.insert(self.size[place], words.first[1:], 1)
+        at, size = (np.insert(x[place].astype(np.int64), words.first[1:], end) for x, end in ((self.at, 0), (self.size, 1)))
         ends = np.cumsum(size)
         ids = self.pool[np.repeat(at - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
         return ids, np.diff(ends[words.first[1:] + np.arange(len(texts))], prepend=0)

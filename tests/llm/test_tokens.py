@@ -3,13 +3,14 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from subpulse.llm import simple8b
 from subpulse.llm.packing import fill_window, pack_documents, plan_windows
 from subpulse.llm.token_files import decode_batch, read_token_files, write_token_files
-from subpulse.llm.token_ids import default_tokenizer
+from subpulse.llm.token_ids import WordEncoder, default_tokenizer
 
 # Made up for the test: nulls, blanks, odd characters, a marker of the vocabulary, one very long text.
 TEXTS = [None, "", " \t ", "Hello, world", "a\x1cb\x85c\xa0d<|endoftext|>x", "ΑΣ İ é ́x 😀!!", "word " * 9000 + "end", "Hello, world", "the cat sat " * 300]
@@ -98,3 +99,14 @@ def test_every_id_lies_in_exactly_one_piece(docs):
         assert end <= 256
         padded += 0 if end & (end - 1) == 0 else 256 - end
     assert padded <= 0.02 * sum(len(ids) for _, ids in expected_ids(docs))
+
+
+def test_known_words_take_little_memory_and_keep_their_ids():
+    # Made up for the test: words that lower case alone normalises stand among others.
+    words = ["Don't", "éÀ", "ΑΣ", "a\xa0b", "x<|endoftext|>y", "<|ENDOFTEXT|>", "Ā", "İ's", "plain"]
+    encoder = WordEncoder(default_tokenizer())
+    ids, sizes = encoder.encode(pa.array([" ".join(words), *words, None]))
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    want = [[*tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in (" ".join(words), *words, "")]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == want
+    assert encoder.hashes.nbytes + encoder.at.nbytes + encoder.size.nbytes == 16 * len(words)
