@@ -1,6 +1,7 @@
 """Stored state survives stopped writes, and window refreshes leave no stale or double rows."""
 
 import datetime as dt
+import os
 
 import pytest
 from helpers import ev, raw_events
@@ -13,7 +14,8 @@ from subpulse.operators import engagement
 from subpulse.plans import jobs
 from subpulse.sources import schemas
 from subpulse.sources.readers import read_previous, read_table
-from subpulse.sources.storage import replace_partitions, replace_state
+from subpulse.sources.storage import replace_partitions, replace_state, shared_folder
+from subpulse.streaming.events import SilverMerge
 
 def test_stopped_write_leaves_state(spark, scratch):
     path = f"{scratch}/first"
@@ -62,3 +64,16 @@ def test_rolling_users_follow_a_changed_feed(spark, scratch):
 def test_huge_amount_is_unknown_not_fatal(spark):
     got = spark.createDataFrame([(1e12,), (1.005,)], "x double").select(to_cents(F.col("x")).alias("c")).collect()
     assert got[0].c is None and str(got[1].c) == "1.01"
+
+
+def test_stream_merges_leave_no_second_copy_and_repeat_safely(spark, scratch):
+    wh, shared = jobs.Warehouse(scratch), shared_folder(spark).removeprefix("file:")
+    first = raw_events(spark, [ev("e1", "u1", "click", "2026-01-31T23:30:00-01:00"), ev("e2", "u2", "click", "2026-02-03T10:00:00Z")])
+    second = raw_events(spark, [ev("e2", "u2", "click", "2026-02-03T10:00:00Z"), ev("e3", "u2", "click", "2026-02-02T10:00:00Z")])
+    before = set(os.listdir(shared))
+    for i, batch in enumerate((first, second, second)):
+        SilverMerge(wh, marts=("first_seen",))(batch, i)
+    assert sorted(r.event_id for r in read_table(spark, wh.events).collect()) == ["e1", "e2", "e3"]
+    seen = {r.user_id: str(r.first_event_date) for r in read_table(spark, wh.first_seen).collect()}
+    assert seen == {"u1": "2026-01-31", "u2": "2026-02-02"}
+    assert set(os.listdir(shared)) == before
