@@ -24,10 +24,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subpulse.llm.texts import documents, in_chunks, map_texts
+from subpulse.llm.texts import CHUNK_BYTES, documents, in_chunks, map_texts
 from subpulse.llm.token_ids import default_tokenizer, encoder
 
 GROUP_TOKENS = 1 << 22
+# Pieces handed on at once: with their ids, at most 8 MB.
+BATCH_PIECES = 1000
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -98,11 +100,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
                             ids, start, offset = ids[4 * cut :], start + cut, offset + cut
                             if offset == room:
                                 sequence, offset, room = sequence + 1, 0, left.pop(0) if left else 0
-                if len(rows) >= 10_000:
-                    yield batch_of(rows)
+                    if len(rows) >= BATCH_PIECES:
+                        yield batch_of(rows)
             rest.clear()
 
-        for batch in in_chunks(batches):
+        for batch in in_chunks(batches, most=CHUNK_BYTES // 4):
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer, end_id).encode_each(batch["text"])):
                 total = len(ids) // 4
                 full = total // window * window

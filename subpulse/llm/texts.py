@@ -69,14 +69,19 @@ def begin(name: str) -> None:
 
 
 def trimmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same batches; freed memory goes back to the system after each, where the C library can do that."""
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    """The same batches; freed memory goes back to the system after each."""
     for batch in batches:
         yield batch
         del batch
-        pa.default_memory_pool().release_unused()
-        if trim:
-            trim(0)
+        free_memory()
+
+
+def free_memory() -> None:
+    """Give freed memory back to the system, where the C library can do that."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def byte_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +162,7 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 def hash_words(words: Words, lower: bool = False) -> np.ndarray:
     """A 64-bit polynomial hash of each word, from one running sum over all bytes."""
     data = lower_ascii(words.data) if lower else words.data
-    ups, downs = _powers(max(2 * CHUNK_BYTES, len(data)))
+    ups, downs = _powers(max(CHUNK_BYTES, len(data)))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * ups[: len(data)], out=total[1:])
     return mix((total[words.end] - total[words.start]) * downs[words.start])

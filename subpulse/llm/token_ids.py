@@ -16,11 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from subpulse.llm.texts import find_words, hash_words, remember
+from subpulse.llm.texts import find_words, free_memory, hash_words, remember
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 MOST_WORDS = 1_500_000
-MOST_PIECES = 300_000
+MOST_PIECES = 100_000
 GROUP = 1000
 # Below this character, lower case is the same for any library and no two characters combine.
 FIRST_SPECIAL = "\u0130"
@@ -51,6 +51,9 @@ class WordEncoder:
         self.spelling = {c: spell(chr(c))[0][0] for c in range(ord(FIRST_SPECIAL))}
         self.end_id, self.most_words = end_id, most_words
         self._forget()
+        # The vocabulary's text takes as much memory as the tokenizer itself.
+        del stated
+        free_memory()
 
     def _forget(self) -> None:
         self.pieces: dict[str, bytes] = {" ": b""}

@@ -1,13 +1,14 @@
 """Token files and packing: exact round trips over small made-up texts."""
 
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from subpulse.llm import simple8b
+from subpulse.llm import packing, simple8b
 from subpulse.llm.packing import fill_window, pack_documents, plan_windows
 from subpulse.llm.token_files import decode_batch, read_token_files, write_token_files
 from subpulse.llm.token_ids import WordEncoder, default_tokenizer
@@ -110,3 +111,14 @@ def test_known_words_take_little_memory_and_keep_their_ids():
     want = [[*tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in (" ".join(words), *words, "")]
     assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == want
     assert encoder.hashes.nbytes + encoder.at.nbytes + encoder.size.nbytes == 16 * len(words)
+
+
+def test_packed_pieces_leave_a_task_in_small_batches(spark, monkeypatch):
+    """Many short texts fill windows alike; their pieces must not be held until all are placed."""
+    monkeypatch.setattr(packing, "map_texts", lambda rows, run, schema: run)
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    pack = packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), default_tokenizer(), with_ids=True)
+    docs = pa.RecordBatch.from_pydict({"doc_id": list(range(20_000)), "text": ["a made-up text"] * 20_000})
+    batches = list(pack(iter([docs])))
+    assert {i for b in batches for i in b["doc_id"].to_pylist()} == set(range(20_000))
+    assert max(b.num_rows for b in batches) < 4000
